@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.functions import MICROS_PER_DAY, days_after_date, strict_date
+from riskflow.functions.expressions import MICROS_PER_DAY, days_after_date, strict_date
 from riskflow.operators.current import latest_per_key, merge_latest
 from riskflow.session import checkpoint_dir, output_dir
 from riskflow.sources.tables import read_sources, read_table
@@ -48,15 +49,21 @@ def upsert_table(spark: SparkSession, updates: DataFrame, path: str, key: str, o
     return spark.read.parquet(path)
 
 
+def current_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Location of a current-state table fed from the tables in `data_dir` (one per input folder)."""
+    feed = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return os.path.join(output_dir(spark), "current", feed, name)
+
+
 def upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the trip deliveries into the current-state trip table; rerunning changes nothing."""
-    path = os.path.join(output_dir(spark), "trips_current")
+    path = current_table_path(spark, data_dir, "trips")
     return upsert_table(spark, read_table(spark, data_dir, "trips"), path, "trip_id", "received_at")
 
 
 def upsert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge incident reports and amendments into the current-state incident table."""
-    path = os.path.join(output_dir(spark), "incidents_current")
+    path = current_table_path(spark, data_dir, "incidents")
     return upsert_table(spark, read_table(spark, data_dir, "incidents"), path, "incident_id", "reported_at")
 
 
@@ -154,3 +161,75 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(summary(env, "environment", "received_at"))
         .unionByName(summary(inc, "incidents", "reported_at"))
     )
+
+
+_VALID_DAY = (
+    "CASE WHEN regexp_full_match(trip_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(try_strptime(trip_date, '%Y-%m-%d') AS DATE) END"
+)
+
+DEDUPE_TRIPS_SQL = """
+SELECT trip_id, driver_id, vehicle_id, trip_date, time_of_day, distance_km, duration_min, route_risk_rating,
+       speed_violation, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) AS rn FROM trips) WHERE rn = 1
+"""
+
+CURRENT_INCIDENTS_SQL = """
+SELECT incident_id, trip_id, incident_type, severity, injury_reported, damage_cost_usd, reported_at
+FROM (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY reported_at DESC) AS rn FROM incidents) WHERE rn = 1
+"""
+
+ENVIRONMENT_RECONCILIATION_SQL = """
+WITH env AS (
+  SELECT trip_id, sum(n) AS env_rows, count(*) AS variants
+  FROM (SELECT trip_id, weather_condition, road_type, visibility_score, road_condition, count(*) AS n
+        FROM environment GROUP BY ALL)
+  GROUP BY trip_id
+), ids AS (SELECT DISTINCT trip_id FROM trips)
+SELECT coalesce(ids.trip_id, env.trip_id) AS trip_id,
+       CASE WHEN env.env_rows IS NULL THEN 'missing' WHEN ids.trip_id IS NULL THEN 'orphan'
+            WHEN env.env_rows > 1 AND env.variants > 1 THEN 'conflict' ELSE 'repeated' END AS issue,
+       coalesce(env.env_rows, 0) AS env_rows
+FROM env FULL OUTER JOIN ids ON env.trip_id = ids.trip_id
+WHERE env.env_rows IS NULL OR ids.trip_id IS NULL OR env.env_rows > 1
+"""
+
+LATE_ARRIVALS_REPORT_SQL = f"""
+WITH t AS (SELECT *, {_VALID_DAY} AS d FROM trips), v AS (
+  SELECT *, CAST(d - DATE '1970-01-01' AS BIGINT) AS days FROM t WHERE d IS NOT NULL
+)
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(received_at) > (days + 8) * 86400000000) AS late_rows,
+       max((epoch_us(received_at) - days * 86400000000) / 86400000000.0) AS max_delay_days
+FROM v GROUP BY year(d), month(d)
+"""
+
+INCIDENT_REPORT_LAG_SQL = f"""
+WITH cur_t AS (
+  SELECT trip_id, d FROM (SELECT trip_id, {_VALID_DAY} AS d, row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) AS rn
+                           FROM trips) WHERE rn = 1 AND d IS NOT NULL
+), cur_i AS ({CURRENT_INCIDENTS_SQL}),
+lag AS (
+  SELECT i.incident_type,
+         (epoch_us(i.reported_at) - CAST(t.d - DATE '1970-01-01' AS BIGINT) * 86400000000) / 86400000000.0 AS lag_days
+  FROM cur_i i JOIN cur_t t ON i.trip_id = t.trip_id
+)
+SELECT incident_type, count(*) AS incidents, avg(lag_days) AS avg_lag_days, max(lag_days) AS max_lag_days,
+       count(*) FILTER (WHERE lag_days > 30) AS reported_after_30d
+FROM lag GROUP BY incident_type
+"""
+
+SOURCE_FRESHNESS_SQL = f"""
+WITH t AS (SELECT *, {_VALID_DAY} AS d FROM trips),
+day AS (SELECT trip_id, min(d) AS d FROM t WHERE d IS NOT NULL GROUP BY trip_id),
+e AS (SELECT e.received_at AS arrival, day.d FROM environment e LEFT JOIN day ON e.trip_id = day.trip_id),
+i AS (SELECT i.reported_at AS arrival, day.d FROM incidents i LEFT JOIN day ON i.trip_id = day.trip_id),
+all_rows AS (
+  SELECT 'trips' AS source, received_at AS arrival, d FROM t
+  UNION ALL SELECT 'environment', arrival, d FROM e
+  UNION ALL SELECT 'incidents', arrival, d FROM i
+)
+SELECT source, count(*) AS rows, max(arrival) AS newest, count(d) AS dated_rows,
+       count(*) FILTER (WHERE d IS NOT NULL AND epoch_us(arrival) > (CAST(d - DATE '1970-01-01' AS BIGINT) + 8) * 86400000000) AS late_rows
+FROM all_rows GROUP BY source
+"""

@@ -162,3 +162,56 @@ def clean_trips(spark: SparkSession) -> DataFrame:
     """The clean rows stored by `quarantine_invalid_rows`, without reasons."""
     stored = spark.read.parquet(os.path.join(output_dir(spark), "trips_checked"))
     return stored.where(F.col("status") == "clean").drop("status", "reasons")
+
+
+def _valid_date_sql(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END"
+
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in SOURCES)
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) AS rows,"
+    f" 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_pct FROM {t}"
+    for t in SOURCES
+    for c in table_columns(t)
+)
+
+NULL_CHECK_SAMPLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS sampled, count(*) FILTER (WHERE {c} IS NULL) AS nulls"
+    f" FROM (SELECT * FROM {t} ORDER BY {', '.join(x + ' ASC NULLS FIRST' for x in table_columns(t))} LIMIT 1000)"
+    for t in SOURCES
+    for c in table_columns(t)
+)
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {k} AS key_value, sum(n) AS copies, count(*) AS distinct_rows"
+    f" FROM (SELECT *, count(*) AS n FROM {t} WHERE {k} IS NOT NULL GROUP BY ALL) GROUP BY {k} HAVING sum(n) > 1"
+    for t, k in PRIMARY_KEYS.items()
+)
+
+RANGE_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {table_columns(t)[0]} AS row_key, CAST({c} AS DOUBLE) AS value,"
+    f" {float(lo)} AS lo, {float(hi)} AS hi FROM {t} WHERE {c} < {lo} OR {c} > {hi}"
+    for t, c, lo, hi in RANGE_RULES
+)
+
+ORPHAN_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}.{cc} → {p}' AS link, {cc} AS key_value, count(*) AS child_rows FROM {c}"
+    f" WHERE {cc} IS NULL OR {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) GROUP BY {cc}"
+    for c, cc, p, pc in FOREIGN_KEYS
+)
+
+QUARANTINE_INVALID_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT t.*, list_filter([
+    CASE WHEN t.driver_id IS NULL OR t.driver_id NOT IN (SELECT driver_id FROM drivers WHERE driver_id IS NOT NULL) THEN 'driver_orphan' END,
+    CASE WHEN t.vehicle_id IS NULL OR t.vehicle_id NOT IN (SELECT vehicle_id FROM vehicles WHERE vehicle_id IS NOT NULL) THEN 'vehicle_orphan' END,
+    CASE WHEN {_valid_date_sql('t.trip_date')} IS NULL THEN 'bad_date' END,
+    CASE WHEN t.distance_km < 0 OR t.distance_km > 2000 THEN 'distance_range' END,
+    CASE WHEN t.duration_min < 1 OR t.duration_min > 1440 THEN 'duration_range' END,
+    CASE WHEN t.route_risk_rating < 0 OR t.route_risk_rating > 10 THEN 'route_range' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM trips t
+) WHERE len(reasons) > 0
+"""
