@@ -59,31 +59,59 @@ def with_labels(df: DataFrame, labels: Mapping[str, str], column: str = "risk_co
     return df.withColumn(name, F.try_element_at(mapping, F.col(column)))
 
 
-def correlation_matrix(df: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Signed pairwise Pearson correlations of `variables`, every ordered pair.
+def correlation_matrix(df: DataFrame, variables: Sequence[str], shifts: Mapping[str, float] | None = None) -> DataFrame:
+    """Signed pairwise Pearson correlations of `variables`, every ordered pair (pairwise-complete rows).
 
-    Each unordered pair is aggregated once (pairwise-complete rows), in a single
-    pass, and mirrored afterwards.
+    Rows are grouped by which variables are present (a bit pattern); per
+    pattern one aggregate collects counts, sums, cross-products and extremes.
+    The pattern table is tiny, and pair statistics are summed over the patterns
+    in which both variables are present. Values are shifted by a constant near
+    their centre before squaring, which keeps the moment sums well conditioned;
+    a side that is constant (min = max) gives NULL, as does n < 2.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(variables):
-        for j in range(i, len(variables)):
-            aggs += pearson_parts(a, variables[j], f"m{i}_{j}")
-            pairs.append((i, j))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        prefix = f"m{i}_{j}"
-        r = pearson_from_parts(prefix)
-        if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        for a, b in {(i, j), (j, i)}:
-            rows.append(
+    shifts = shifts or {}
+    k = len(variables)
+    vals = [(F.col(v).cast("double") - F.lit(float(shifts.get(v, 0.0)))) for v in variables]
+    pattern = sum((F.when(F.col(v).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, v in enumerate(variables)), F.lit(0))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(x).alias(f"s{i}") for i, x in enumerate(vals)]
+    aggs += [F.min(x).alias(f"lo{i}") for i, x in enumerate(vals)] + [F.max(x).alias(f"hi{i}") for i, x in enumerate(vals)]
+    aggs += [F.sum(vals[i] * vals[j]).alias(f"q{i}_{j}") for i in range(k) for j in range(i, k)]
+    per_pattern = df.groupBy(pattern.alias("pattern")).agg(*aggs)
+    pairs = []
+    for i in range(k):
+        for j in range(i, k):
+            mask = (1 << i) | (1 << j)
+            pairs.append(
                 F.struct(
-                    F.lit(variables[a]).alias("var_a"),
-                    F.lit(variables[b]).alias("var_b"),
-                    F.col(f"{prefix}_n").alias("pairs"),
-                    r.alias("correlation"),
+                    F.lit(i).alias("a"), F.lit(j).alias("b"),
+                    F.when((F.col("pattern").bitwiseAND(F.lit(mask))) == mask, F.lit(True)).otherwise(F.lit(False)).alias("both"),
+                    F.col("n"), F.col(f"s{i}").alias("sx"), F.col(f"s{j}").alias("sy"),
+                    F.col(f"q{i}_{i}").alias("sxx"), F.col(f"q{j}_{j}").alias("syy"), F.col(f"q{i}_{j}").alias("sxy"),
+                    F.col(f"lo{i}").alias("xmin"), F.col(f"hi{i}").alias("xmax"),
+                    F.col(f"lo{j}").alias("ymin"), F.col(f"hi{j}").alias("ymax"),
                 )
             )
-    return wide.select(F.inline(F.array(*rows)))
+    exploded = per_pattern.select(F.inline(F.array(*pairs))).where("both")
+    stats = exploded.groupBy("a", "b").agg(
+        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sxx").alias("sxx"),
+        F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy"), F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"),
+        F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"),
+    )
+    n = F.col("n").cast("double")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    defined = (F.col("n") >= 2) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax"))
+    r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))
+    r = F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    names = F.array(*[F.lit(v) for v in variables])
+    upper = stats.select(F.col("a"), F.col("b"), F.col("n").alias("pairs"), r.alias("correlation"))
+    lower = upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "pairs", "correlation")
+    full = upper.unionByName(lower)
+    # every ordered pair appears even when no row holds both variables
+    grid = df.sparkSession.createDataFrame([(a, b) for a in range(k) for b in range(k)], "a int, b int")
+    return grid.join(full, ["a", "b"], "left").select(
+        names[F.col("a")].alias("var_a"), names[F.col("b")].alias("var_b"),
+        F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"), "correlation",
+    )

@@ -135,7 +135,8 @@ def risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed correlations among the twelve scores and the label, all 169 ordered pairs."""
-    return pairwise_correlations(analytical_frame(spark, data_dir), RISK_COLUMNS + [LABEL_COLUMN])
+    shifts = {c: 5.0 for c in RISK_COLUMNS}
+    return pairwise_correlations(analytical_frame(spark, data_dir), RISK_COLUMNS + [LABEL_COLUMN], shifts)
 
 
 def factor_correlations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

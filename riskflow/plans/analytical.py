@@ -40,17 +40,19 @@ def feature_matrix(analytical: DataFrame) -> DataFrame:
     return analytical.select(*RISK_COLUMNS, LABEL_COLUMN)
 
 
-def write_partitioned(df: DataFrame, path: str, dynamic: bool = False) -> None:
+def write_partitioned(df: DataFrame, path: str, dynamic: bool = False, files_per_month: int = 4) -> None:
     """Write Parquet under year=YYYY/month=MM.
 
     The month folder is zero-padded. Rows without a date land in the default
     partition. `dynamic=True` replaces only the months present in `df`; otherwise
-    the whole table is replaced. Rows are clustered by partition first so each
-    task writes few files.
+    the whole table is replaced. Rows are shuffled on (year, month, salt), so a
+    month is written by `files_per_month` tasks: no single task receives a whole
+    busy month, and no folder collects one small file from every task.
     """
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_month))
     out = df.withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
     (
-        out.repartition("year", "month")
+        out.repartition("year", "month", salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy("year", "month")

@@ -7,6 +7,7 @@ day even for an account that drives a large share of all trips.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,35 +97,45 @@ SEGMENT_SCHEMA = (
 
 
 def _segment_summaries(batches):
+    """Summarize each driver's stretch of a sorted batch: runs at its edges and its best inner run."""
+    cols = [c.split()[0] for c in SEGMENT_SCHEMA.split(", ")]
     for pdf in batches:
         if pdf.empty:
             continue
-        pdf = pdf.sort_values(["driver_id", "d", "trip_id"], kind="mergesort")
-        out = []
-        for driver, g in pdf.groupby("driver_id", sort=False):
-            flags = g["speed_violation"].fillna(False).astype(bool).to_numpy()
-            ids = g["trip_id"].to_numpy()
-            best, best_start, run, run_start = 0, None, 0, None
-            prefix, prefix_open = 0, True
-            for flag, tid in zip(flags, ids):
-                if flag:
-                    if run == 0:
-                        run_start = tid
-                    run += 1
-                    if prefix_open:
-                        prefix += 1
-                    if run > best:
-                        best, best_start = run, run_start
-                else:
-                    run, prefix_open = 0, False
-            out.append(
-                (
-                    int(driver), g["d"].iloc[0], int(ids[0]), len(ids), int(flags.sum()),
-                    prefix, int(ids[0]) if prefix else None, run, run_start if run else None,
-                    best, best_start,
-                )
-            )
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in SEGMENT_SCHEMA.split(", ")])
+        pdf = pdf.sort_values(["driver_id", "d", "trip_id"], kind="mergesort").reset_index(drop=True)
+        flag = pdf["speed_violation"].eq(True).to_numpy()
+        driver = pdf["driver_id"].to_numpy()
+        same_driver = np.r_[False, driver[1:] == driver[:-1]]
+        starts = flag & ~(np.r_[False, flag[:-1]] & same_driver)
+        run_id = np.where(flag, np.cumsum(starts), 0)
+        runs = pd.DataFrame({"driver_id": driver[flag], "run": run_id[flag], "trip_id": pdf["trip_id"].to_numpy()[flag]})
+        run_stats = runs.groupby("run", sort=True).agg(driver_id=("driver_id", "first"), length=("trip_id", "size"), start=("trip_id", "first"))
+        # best run per driver: longest, earliest on ties (runs are numbered in order)
+        best = run_stats.sort_values(["driver_id", "length", "run"], ascending=[True, False, True]).groupby("driver_id").first()
+        g = pdf.groupby("driver_id", sort=False)
+        first_idx, last_idx = g.head(1).index.to_numpy(), g.tail(1).index.to_numpy()
+        out = pd.DataFrame(
+            {
+                "driver_id": driver[first_idx],
+                "seg_date": pdf["d"].to_numpy()[first_idx],
+                "seg_trip": pdf["trip_id"].to_numpy()[first_idx],
+                "n": g.size().to_numpy(),
+                "speeding": g["speed_violation"].apply(lambda v: int(v.eq(True).sum())).to_numpy(),
+            }
+        )
+        first_run = np.where(flag[first_idx], run_id[first_idx], -1)
+        last_run = np.where(flag[last_idx], run_id[last_idx], -1)
+        length = run_stats["length"].to_dict()
+        start = run_stats["start"].to_dict()
+        out["prefix"] = [length.get(r, 0) for r in first_run]
+        out["prefix_start"] = [start.get(r) for r in first_run]
+        out["suffix"] = [length.get(r, 0) for r in last_run]
+        out["suffix_start"] = [start.get(r) for r in last_run]
+        out["best"] = [int(best["length"].get(dv, 0)) for dv in out["driver_id"]]
+        out["best_start"] = [best["start"].get(dv) for dv in out["driver_id"]]
+        for c in ("prefix_start", "suffix_start", "best_start"):
+            out[c] = out[c].astype("Int64")
+        yield out[cols]
 
 
 def _combine_segments(pdf: pd.DataFrame) -> pd.DataFrame:
