@@ -85,10 +85,12 @@ def repeat_incident_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Longest speeding streaks. A driver's trips form one ordered sequence; a streak
-# is a maximal run of speeding trips. The sequence is range-partitioned on
-# (driver, date, trip) so one driver's trips may span many tasks; each task
-# summarizes every driver segment it holds, and the segments of a driver are
-# then combined in order. No task ever holds more than its share of the sort.
+# is a maximal run of speeding trips. Trips are hash-partitioned on (driver,
+# day), so one driver's days spread over many tasks while each driver-day stays
+# whole and contiguous in the driver's order. Each task summarizes its
+# driver-day segments (edge runs and best inner run); the segments of a driver,
+# at most one per day and batch, are then folded in order. No task ever holds
+# all of a driver's trips.
 
 SEGMENT_SCHEMA = (
     "driver_id bigint, seg_date date, seg_trip bigint, n bigint, speeding bigint, "
@@ -105,22 +107,24 @@ def _segment_summaries(batches):
         pdf = pdf.sort_values(["driver_id", "d", "trip_id"], kind="mergesort").reset_index(drop=True)
         flag = pdf["speed_violation"].eq(True).to_numpy()
         driver = pdf["driver_id"].to_numpy()
-        same_driver = np.r_[False, driver[1:] == driver[:-1]]
+        seg = pdf.groupby(["driver_id", "d"], sort=False).ngroup().to_numpy()
+        same_driver = np.r_[False, seg[1:] == seg[:-1]]
         starts = flag & ~(np.r_[False, flag[:-1]] & same_driver)
         run_id = np.where(flag, np.cumsum(starts), 0)
-        runs = pd.DataFrame({"driver_id": driver[flag], "run": run_id[flag], "trip_id": pdf["trip_id"].to_numpy()[flag]})
-        run_stats = runs.groupby("run", sort=True).agg(driver_id=("driver_id", "first"), length=("trip_id", "size"), start=("trip_id", "first"))
-        # best run per driver: longest, earliest on ties (runs are numbered in order)
-        best = run_stats.sort_values(["driver_id", "length", "run"], ascending=[True, False, True]).groupby("driver_id").first()
-        g = pdf.groupby("driver_id", sort=False)
-        first_idx, last_idx = g.head(1).index.to_numpy(), g.tail(1).index.to_numpy()
+        runs = pd.DataFrame({"seg": seg[flag], "run": run_id[flag], "trip_id": pdf["trip_id"].to_numpy()[flag]})
+        run_stats = runs.groupby("run", sort=True).agg(seg=("seg", "first"), length=("trip_id", "size"), start=("trip_id", "first"))
+        # best run per segment: longest, earliest on ties (runs are numbered in order)
+        best = run_stats.sort_values(["seg", "length", "run"], ascending=[True, False, True]).groupby("seg").first()
+        # segments are numbered 0.. in sorted order, so counts come from bincount
+        first_idx = np.flatnonzero(np.r_[True, seg[1:] != seg[:-1]])
+        last_idx = np.r_[first_idx[1:] - 1, len(seg) - 1]
         out = pd.DataFrame(
             {
                 "driver_id": driver[first_idx],
                 "seg_date": pdf["d"].to_numpy()[first_idx],
                 "seg_trip": pdf["trip_id"].to_numpy()[first_idx],
-                "n": g.size().to_numpy(),
-                "speeding": g["speed_violation"].apply(lambda v: int(v.eq(True).sum())).to_numpy(),
+                "n": np.bincount(seg),
+                "speeding": np.bincount(seg, weights=flag).astype("int64"),
             }
         )
         first_run = np.where(flag[first_idx], run_id[first_idx], -1)
@@ -131,35 +135,59 @@ def _segment_summaries(batches):
         out["prefix_start"] = [start.get(r) for r in first_run]
         out["suffix"] = [length.get(r, 0) for r in last_run]
         out["suffix_start"] = [start.get(r) for r in last_run]
-        out["best"] = [int(best["length"].get(dv, 0)) for dv in out["driver_id"]]
-        out["best_start"] = [best["start"].get(dv) for dv in out["driver_id"]]
+        seg_ids = seg[first_idx]
+        out["best"] = [int(best["length"].get(sv, 0)) for sv in seg_ids]
+        out["best_start"] = [best["start"].get(sv) for sv in seg_ids]
         for c in ("prefix_start", "suffix_start", "best_start"):
             out[c] = out[c].astype("Int64")
         yield out[cols]
 
 
-def _combine_segments(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["seg_date", "seg_trip"], kind="mergesort")
-    best, best_start, open_run, open_start = 0, None, 0, None
-    for seg in pdf.itertuples(index=False):
-        # a run still open from earlier segments continues through this segment's prefix
-        if open_run and seg.prefix:
-            joined = open_run + seg.prefix
-            if joined > best:
-                best, best_start = joined, open_start
-        if seg.best > best:
-            best, best_start = seg.best, seg.best_start
-        if seg.prefix == seg.n:
-            open_start = open_start if open_run else seg.prefix_start
-            open_run = open_run + seg.n
-        else:
-            open_run, open_start = seg.suffix, seg.suffix_start
-        if open_run > best:
-            best, best_start = open_run, open_start
-    return pd.DataFrame(
-        [(int(pdf["driver_id"].iloc[0]), best, best_start, int(pdf["speeding"].sum()))],
-        columns=["driver_id", "longest", "streak_start", "speeding_trips"],
-    )
+STREAK_SCHEMA = "driver_id bigint, longest bigint, streak_start bigint, speeding_trips bigint"
+
+
+def _fold_segments(batches):
+    """Fold each driver's ordered segments into its longest streak.
+
+    Input is sorted by (driver, segment order); a driver's segments may continue
+    into the next Arrow batch, so the fold state carries across batches.
+    """
+    out = []
+    cur = None
+    best = best_start = open_run = open_start = speeding = 0
+
+    def emit():
+        out.append((cur, best, best_start, speeding))
+
+    for pdf in batches:
+        for seg in pdf.itertuples(index=False):
+            if seg.driver_id != cur:
+                if cur is not None:
+                    emit()
+                cur, best, best_start, open_run, open_start, speeding = seg.driver_id, 0, None, 0, None, 0
+            speeding += seg.speeding
+            # a run still open from earlier segments continues through this segment's prefix
+            if open_run and seg.prefix:
+                if open_run + seg.prefix > best:
+                    best, best_start = open_run + seg.prefix, open_start
+            if seg.best > best:
+                best, best_start = seg.best, seg.best_start
+            if seg.prefix == seg.n:
+                open_start = open_start if open_run else seg.prefix_start
+                open_run += seg.n
+            else:
+                open_run, open_start = seg.suffix, seg.suffix_start
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out, columns=["driver_id", "longest", "streak_start", "speeding_trips"]).astype(
+                {"streak_start": "Int64"}
+            )
+            out = []
+    if cur is not None:
+        emit()
+    if out:
+        yield pd.DataFrame(out, columns=["driver_id", "longest", "streak_start", "speeding_trips"]).astype(
+            {"streak_start": "Int64"}
+        )
 
 
 def longest_streaks(trips: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -167,12 +195,11 @@ def longest_streaks(trips: DataFrame, partitions: int | None = None) -> DataFram
     spark = trips.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     seq = trips.select("driver_id", F.col("trip_date").alias("d"), "trip_id", "speed_violation")
-    ranged = seq.repartitionByRange(n, "driver_id", "d", "trip_id").sortWithinPartitions("driver_id", "d", "trip_id")
-    segments = ranged.mapInPandas(_segment_summaries, SEGMENT_SCHEMA)
-    combined = segments.groupBy("driver_id").applyInPandas(
-        _combine_segments, "driver_id bigint, longest bigint, streak_start bigint, speeding_trips bigint"
-    )
-    return combined.where(F.col("speeding_trips") > 0)
+    by_day = seq.repartition(n, "driver_id", "d").sortWithinPartitions("driver_id", "d", "trip_id")
+    segments = by_day.mapInPandas(_segment_summaries, SEGMENT_SCHEMA)
+    # a driver's segments number at most one per day and batch, so they can meet in one task
+    ordered = segments.repartition(n, "driver_id").sortWithinPartitions("driver_id", "seg_date", "seg_trip")
+    return ordered.mapInPandas(_fold_segments, STREAK_SCHEMA).where(F.col("speeding_trips") > 0)
 
 
 def speeding_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

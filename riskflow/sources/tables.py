@@ -11,9 +11,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster runs tasks.
+
+    A table stored as one large row group is read by a single task; spreading it
+    lets the joins and aggregates after it use every core. A scan with enough
+    splits (the normal case for large tables) is returned unchanged.
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a DataFrame; filters and projections reach the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_sources(spark: SparkSession, data_dir: str, names=SOURCES) -> dict[str, DataFrame]:
