@@ -28,23 +28,24 @@ def stratified_sample(units: DataFrame, unit: str, stratum: str, fraction: float
     """
     keyed = units.select(unit, stratum, random_key(unit, seed).alias("_h"))
     lo_q, hi_q = max(0.0, fraction - BAND), min(1.0, fraction + BAND)
-    stats = keyed.groupBy(stratum).agg(
+    stats = keyed.groupBy(F.col(stratum).alias("_st")).agg(
         F.count(F.lit(1)).alias("_s"),
         F.percentile_approx("_h", [lo_q, hi_q], QUANTILE_ACCURACY).alias("_q"),
     )
-    small = F.col("_s") <= EXACT_RANK_LIMIT
+    # the quantile band must span many rows, or its rounding could cross the cut-off
+    small = F.col("_s") <= max(EXACT_RANK_LIMIT, int(100 / BAND))
     stats = stats.select(
-        stratum,
+        "_st",
         F.floor(F.col("_s") * fraction + 0.5).cast("bigint").alias("_k"),
         F.when(small | (F.lit(lo_q) == 0.0), F.lit(None).cast("bigint")).otherwise(F.col("_q")[0]).alias("_lo"),
         F.when(small | (F.lit(hi_q) == 1.0), F.lit(None).cast("bigint")).otherwise(F.col("_q")[1]).alias("_hi"),
     )
-    j = keyed.join(stats, keyed[stratum].eqNullSafe(stats[stratum]), "inner").drop(stats[stratum])
+    j = keyed.join(stats, F.col(stratum).eqNullSafe(F.col("_st")), "inner").drop("_st")
     below = F.col("_lo").isNotNull() & (F.col("_h") <= F.col("_lo"))
     above = F.col("_hi").isNotNull() & (F.col("_h") > F.col("_hi"))
     sure = j.where(below)
-    kept = sure.groupBy(stratum).agg(F.count(F.lit(1)).alias("_kept"))
-    band = j.where(~below & ~above).join(kept, j[stratum].eqNullSafe(kept[stratum]), "left").drop(kept[stratum])
+    kept = sure.groupBy(F.col(stratum).alias("_st")).agg(F.count(F.lit(1)).alias("_kept"))
+    band = j.where(~below & ~above).join(kept, F.col(stratum).eqNullSafe(F.col("_st")), "left").drop("_st")
     w = Window.partitionBy(stratum).orderBy("_h", unit)
     picked = band.withColumn("_r", F.row_number().over(w)).where(
         F.col("_r") <= F.col("_k") - F.coalesce(F.col("_kept"), F.lit(0))
