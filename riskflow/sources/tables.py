@@ -25,9 +25,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Tables that grow with the trip volume; the dimensions stay small enough to broadcast.
+FEED_TABLES = ("trips", "environment", "incidents", "landing_csv")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a DataFrame; filters and projections reach the Parquet scan."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name in FEED_TABLES else df
 
 
 def read_sources(spark: SparkSession, data_dir: str, names=SOURCES) -> dict[str, DataFrame]:
