@@ -64,35 +64,43 @@ def days_after_date(ts: str | Column, d: str | Column) -> Column:
     return micros.cast("double") / float(MICROS_PER_DAY)
 
 
-def pearson_parts(x: str | Column, y: str | Column, prefix: str) -> list[Column]:
-    """Aggregates from which a guarded Pearson correlation of x and y is computed.
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def pearson_parts(x: str, y: str, prefix: str) -> list[Column]:
+    """Aggregates from which a guarded Pearson correlation of columns x and y is computed.
 
     Only rows where both values are present count. The min/max pairs detect a
     constant side exactly; without them, merged partial sums leave rounding noise
-    instead of an undefined correlation.
+    instead of an undefined correlation. Written as SQL text so a wide aggregate
+    costs one call per expression to build.
     """
-    xc, yc = _col(x).cast("double"), _col(y).cast("double")
-    both = xc.isNotNull() & yc.isNotNull()
-    xb, yb = F.when(both, xc), F.when(both, yc)
-    return [
-        F.count(xb).alias(f"{prefix}_n"),
-        F.regr_sxy(yc, xc).alias(f"{prefix}_sxy"),
-        F.regr_sxx(yc, xc).alias(f"{prefix}_sxx"),
-        F.regr_syy(yc, xc).alias(f"{prefix}_syy"),
-        F.min(xb).alias(f"{prefix}_xmin"),
-        F.max(xb).alias(f"{prefix}_xmax"),
-        F.min(yb).alias(f"{prefix}_ymin"),
-        F.max(yb).alias(f"{prefix}_ymax"),
-    ]
+    xd, yd = f"CAST({_q(x)} AS DOUBLE)", f"CAST({_q(y)} AS DOUBLE)"
+    both = f"({xd} IS NOT NULL AND {yd} IS NOT NULL)"
+    xb, yb = f"CASE WHEN {both} THEN {xd} END", f"CASE WHEN {both} THEN {yd} END"
+    parts = {
+        "n": f"count({xb})",
+        "sxy": f"regr_sxy({yd}, {xd})",
+        "sxx": f"regr_sxx({yd}, {xd})",
+        "syy": f"regr_syy({yd}, {xd})",
+        "xmin": f"min({xb})",
+        "xmax": f"max({xb})",
+        "ymin": f"min({yb})",
+        "ymax": f"max({yb})",
+    }
+    return [F.expr(f"{text} AS {_q(prefix + '_' + name)}") for name, text in parts.items()]
+
+
+def pearson_from_parts_sql(prefix: str) -> str:
+    """SQL text of the signed Pearson correlation from `pearson_parts`; NULL when undefined."""
+    p = {k: _q(f"{prefix}_{k}") for k in ("n", "sxy", "sxx", "syy", "xmin", "xmax", "ymin", "ymax")}
+    return (
+        f"CASE WHEN {p['n']} >= 2 AND {p['xmin']} < {p['xmax']} AND {p['ymin']} < {p['ymax']} "
+        f"THEN greatest(-1.0D, least(1.0D, try_divide({p['sxy']}, sqrt({p['sxx']} * {p['syy']})))) END"
+    )
 
 
 def pearson_from_parts(prefix: str) -> Column:
     """Signed Pearson correlation from `pearson_parts`; NULL when a side is constant or n < 2."""
-
-    def p(part: str) -> Column:
-        return F.col(f"{prefix}_{part}")
-
-    defined = (p("n") >= 2) & (p("xmin") < p("xmax")) & (p("ymin") < p("ymax"))
-    r = F.try_divide(p("sxy"), F.sqrt(p("sxx") * p("syy")))
-    # Clamp floating-point overshoot so |r| never exceeds 1.
-    return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.expr(pearson_from_parts_sql(prefix))

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.functions import pearson_from_parts, pearson_parts
+from riskflow.functions import pearson_parts
+from riskflow.functions.expressions import pearson_from_parts_sql
 
 
 def feature_correlations(
@@ -28,18 +29,12 @@ def feature_correlations(
     for i, feature in enumerate(features):
         aggs += pearson_parts(feature, label, f"p{i}")
     grouped = df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
-    rows = []
-    for i, feature in enumerate(features):
-        r = pearson_from_parts(f"p{i}")
-        rows.append(
-            F.struct(
-                F.lit(feature).alias("risk_column"),
-                F.lit(i + 1).alias("position"),
-                F.col(f"p{i}_n").alias("pairs"),
-                (r if signed else F.abs(r)).alias("correlation"),
-            )
-        )
-    return grouped.select(*group_cols, F.inline(F.array(*rows)))
+    rows = ", ".join(
+        f"named_struct('risk_column', '{feature}', 'position', {i + 1}, 'pairs', `p{i}_n`, "
+        f"'correlation', {pearson_from_parts_sql(f'p{i}') if signed else 'abs(' + pearson_from_parts_sql(f'p{i}') + ')'})"
+        for i, feature in enumerate(features)
+    )
+    return grouped.selectExpr(*[f"`{g}`" for g in group_cols], f"inline(array({rows}))")
 
 
 def rank_by_strength(df: DataFrame, group_cols: Sequence[str] = (), value: str = "correlation") -> DataFrame:
@@ -71,47 +66,39 @@ def correlation_matrix(df: DataFrame, variables: Sequence[str], shifts: Mapping[
     """
     shifts = shifts or {}
     k = len(variables)
-    vals = [(F.col(v).cast("double") - F.lit(float(shifts.get(v, 0.0)))) for v in variables]
-    pattern = sum((F.when(F.col(v).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, v in enumerate(variables)), F.lit(0))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(x).alias(f"s{i}") for i, x in enumerate(vals)]
-    aggs += [F.min(x).alias(f"lo{i}") for i, x in enumerate(vals)] + [F.max(x).alias(f"hi{i}") for i, x in enumerate(vals)]
-    aggs += [F.sum(vals[i] * vals[j]).alias(f"q{i}_{j}") for i in range(k) for j in range(i, k)]
-    per_pattern = df.groupBy(pattern.alias("pattern")).agg(*aggs)
-    pairs = []
-    for i in range(k):
-        for j in range(i, k):
-            mask = (1 << i) | (1 << j)
-            pairs.append(
-                F.struct(
-                    F.lit(i).alias("a"), F.lit(j).alias("b"),
-                    F.when((F.col("pattern").bitwiseAND(F.lit(mask))) == mask, F.lit(True)).otherwise(F.lit(False)).alias("both"),
-                    F.col("n"), F.col(f"s{i}").alias("sx"), F.col(f"s{j}").alias("sy"),
-                    F.col(f"q{i}_{i}").alias("sxx"), F.col(f"q{j}_{j}").alias("syy"), F.col(f"q{i}_{j}").alias("sxy"),
-                    F.col(f"lo{i}").alias("xmin"), F.col(f"hi{i}").alias("xmax"),
-                    F.col(f"lo{j}").alias("ymin"), F.col(f"hi{j}").alias("ymax"),
-                )
-            )
-    exploded = per_pattern.select(F.inline(F.array(*pairs))).where("both")
+    vals = [f"(CAST(`{v}` AS DOUBLE) - {float(shifts.get(v, 0.0))}D)" for v in variables]
+    pattern = " + ".join(f"IF(`{v}` IS NULL, 0, {1 << i})" for i, v in enumerate(variables))
+    aggs = ["count(1) AS n"]
+    aggs += [f"sum({x}) AS s{i}" for i, x in enumerate(vals)]
+    aggs += [f"min({x}) AS lo{i}" for i, x in enumerate(vals)] + [f"max({x}) AS hi{i}" for i, x in enumerate(vals)]
+    aggs += [f"sum({vals[i]} * {vals[j]}) AS q{i}_{j}" for i in range(k) for j in range(i, k)]
+    per_pattern = df.selectExpr(f"{pattern} AS pattern", *[f"`{v}`" for v in variables]).groupBy("pattern").agg(
+        *[F.expr(a) for a in aggs]
+    )
+    pairs = ", ".join(
+        f"named_struct('a', {i}, 'b', {j}, 'both', (pattern & {(1 << i) | (1 << j)}) = {(1 << i) | (1 << j)}, "
+        f"'n', n, 'sx', s{i}, 'sy', s{j}, 'sxx', q{i}_{i}, 'syy', q{j}_{j}, 'sxy', q{i}_{j}, "
+        f"'xmin', lo{i}, 'xmax', hi{i}, 'ymin', lo{j}, 'ymax', hi{j})"
+        for i in range(k)
+        for j in range(i, k)
+    )
+    exploded = per_pattern.selectExpr(f"inline(array({pairs}))").where("both")
     stats = exploded.groupBy("a", "b").agg(
-        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sxx").alias("sxx"),
-        F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy"), F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"),
-        F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"),
+        *[F.expr(e) for e in (
+            "sum(n) AS n", "sum(sx) AS sx", "sum(sy) AS sy", "sum(sxx) AS sxx", "sum(syy) AS syy", "sum(sxy) AS sxy",
+            "min(xmin) AS xmin", "max(xmax) AS xmax", "min(ymin) AS ymin", "max(ymax) AS ymax",
+        )]
+    )
+    r = (
+        "CASE WHEN n >= 2 AND xmin < xmax AND ymin < ymax THEN greatest(-1.0D, least(1.0D, "
+        "(sxy - sx * sy / n) / sqrt((sxx - sx * sx / n) * (syy - sy * sy / n)))) END"
     )
-    n = F.col("n").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    defined = (F.col("n") >= 2) & (F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax"))
-    r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))
-    r = F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
-    names = F.array(*[F.lit(v) for v in variables])
-    upper = stats.select(F.col("a"), F.col("b"), F.col("n").alias("pairs"), r.alias("correlation"))
-    lower = upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "pairs", "correlation")
+    upper = stats.selectExpr("a", "b", "n AS pairs", f"IF(a = b, IF(({r}) IS NULL, NULL, 1.0D), {r}) AS correlation")
+    lower = upper.where("a != b").selectExpr("b AS a", "a AS b", "pairs", "correlation")
     full = upper.unionByName(lower)
     # every ordered pair appears even when no row holds both variables
-    grid = df.sparkSession.createDataFrame([(a, b) for a in range(k) for b in range(k)], "a int, b int")
-    return grid.join(full, ["a", "b"], "left").select(
-        names[F.col("a")].alias("var_a"), names[F.col("b")].alias("var_b"),
-        F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"), "correlation",
+    grid = df.sparkSession.range(k * k).selectExpr(f"CAST(id DIV {k} AS INT) AS a", f"CAST(id % {k} AS INT) AS b")
+    names = "array(" + ", ".join(f"'{v}'" for v in variables) + ")"
+    return grid.join(full, ["a", "b"], "left").selectExpr(
+        f"{names}[a] AS var_a", f"{names}[b] AS var_b", "CAST(coalesce(pairs, 0) AS BIGINT) AS pairs", "correlation"
     )

@@ -30,21 +30,29 @@ def _missing_column_check(name: str, what: str) -> DataFrame:
     return spark.createDataFrame([(name, "FAIL", f"column not found: {what}")], CHECK_SCHEMA)
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_checks(df: DataFrame, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One PASS row `<t>: no nulls` for a clean table, else one FAIL row per column with NULLs."""
     cols = list(columns or df.columns)
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
-    per_col = counts.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("nulls")) for i, c in enumerate(cols)]))
+    counts = df.agg(*[F.expr(f"count_if({_q(c)} IS NULL) AS n{i}") for i, c in enumerate(cols)])
+    per_col = counts.selectExpr(
+        "inline(array(" + ", ".join(f"named_struct('column', {_lit(c)}, 'nulls', n{i})" for i, c in enumerate(cols)) + "))"
     )
-    failed = per_col.where(F.col("nulls") > 0).select(
-        F.concat(F.lit(f"{table}."), F.col("column"), F.lit(": null values")).alias("check"),
-        F.lit("FAIL").alias("status"),
-        F.concat(F.col("nulls").cast("string"), F.lit(" nulls found")).alias("detail"),
+    failed = per_col.where("nulls > 0").selectExpr(
+        f"concat({_lit(table + '.')}, column, ': null values') AS check",
+        "'FAIL' AS status",
+        "concat(CAST(nulls AS STRING), ' nulls found') AS detail",
     )
-    total = sum((F.col(f"n{i}") for i in range(len(cols))), F.lit(0))
-    clean = counts.where(total == 0).select(
-        F.lit(f"{table}: no nulls").alias("check"), F.lit("PASS").alias("status"), F.lit("").alias("detail")
+    total = " + ".join(f"n{i}" for i in range(len(cols))) or "0"
+    clean = counts.where(f"{total} = 0").selectExpr(
+        f"{_lit(table + ': no nulls')} AS check", "'PASS' AS status", "'' AS detail"
     )
     return clean.unionByName(failed)
 
@@ -76,18 +84,18 @@ def range_checks(df: DataFrame, table: str, rules: Sequence[tuple[str, float, fl
     present = [(c, lo, hi) for c, lo, hi in rules if c in df.columns]
     parts = [_missing_column_check(f"{table}.{c}: range check", c) for c, _, _ in rules if c not in df.columns]
     if present:
-        aggs = [F.count(F.lit(1)).alias("total")] + [
-            F.count_if((F.col(c) < lo) | (F.col(c) > hi)).alias(f"r{i}") for i, (c, lo, hi) in enumerate(present)
+        aggs = ["count(1) AS total"] + [
+            f"count_if({_q(c)} < {lo} OR {_q(c)} > {hi}) AS r{i}" for i, (c, lo, hi) in enumerate(present)
         ]
-        agg = df.agg(*aggs)
+        agg = df.agg(*[F.expr(a) for a in aggs])
         rows = []
         for i, (c, lo, hi) in enumerate(present):
-            n = F.col(f"r{i}")
-            pct = F.format_number(n * 100.0 / F.col("total"), 1)
-            detail = F.concat(_fmt_count(n), F.lit(" rows ("), pct, F.lit("%)"))
-            name = f"{table}.{c}: range [{_bound_text(lo)}, {_bound_text(hi)}]"
-            rows.append(_check_row(F.lit(name), n == 0, detail))
-        parts.insert(0, agg.select(F.inline(F.array(*rows))))
+            name = _lit(f"{table}.{c}: range [{_bound_text(lo)}, {_bound_text(hi)}]")
+            detail = f"concat(format_number(CAST(r{i} AS DOUBLE), 0), ' rows (', format_number(r{i} * 100.0D / total, 1), '%)')"
+            rows.append(
+                f"named_struct('check', {name}, 'status', IF(r{i} = 0, 'PASS', 'FAIL'), 'detail', IF(r{i} = 0, '', {detail}))"
+            )
+        parts.insert(0, agg.selectExpr("inline(array(" + ", ".join(rows) + "))"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -135,14 +143,12 @@ def summarize_checks(report: DataFrame) -> DataFrame:
 def null_profile_of(df: DataFrame, table: str) -> DataFrame:
     """NULL count, row count and NULL share of every column (empty strings are not NULL)."""
     cols = df.columns
-    agg = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
-    rows = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"), F.col("rows"))
+    agg = df.agg(F.expr("count(1) AS rows"), *[F.expr(f"count_if({_q(c)} IS NULL) AS n{i}") for i, c in enumerate(cols)])
+    rows = ", ".join(
+        f"named_struct('table_name', {_lit(table)}, 'column_name', {_lit(c)}, 'nulls', n{i}, 'rows', rows)"
         for i, c in enumerate(cols)
-    ]
-    return agg.select(F.inline(F.array(*rows))).withColumn(
-        "null_pct", F.try_divide(F.col("nulls") * 100.0, F.col("rows").cast("double"))
     )
+    return agg.selectExpr(f"inline(array({rows}))").selectExpr("*", "try_divide(nulls * 100.0D, CAST(rows AS DOUBLE)) AS null_pct")
 
 
 def head_null_counts(df: DataFrame, table: str, n: int = 1000) -> DataFrame:
@@ -153,12 +159,12 @@ def head_null_counts(df: DataFrame, table: str, n: int = 1000) -> DataFrame:
     """
     cols = df.columns
     head = df.orderBy(*[F.asc_nulls_first(c) for c in cols]).limit(n)
-    agg = head.agg(F.count(F.lit(1)).alias("sampled"), *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
-    rows = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col("sampled"), F.col(f"n{i}").alias("nulls"))
+    agg = head.agg(F.expr("count(1) AS sampled"), *[F.expr(f"count_if({_q(c)} IS NULL) AS n{i}") for i, c in enumerate(cols)])
+    rows = ", ".join(
+        f"named_struct('table_name', {_lit(table)}, 'column_name', {_lit(c)}, 'sampled', sampled, 'nulls', n{i})"
         for i, c in enumerate(cols)
-    ]
-    return agg.select(F.inline(F.array(*rows)))
+    )
+    return agg.selectExpr(f"inline(array({rows}))")
 
 
 def duplicate_key_groups(df: DataFrame, table: str, key: str) -> DataFrame:
