@@ -207,6 +207,8 @@ def apply_severity_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     totals_path, current_path = os.path.join(root, "totals"), os.path.join(root, "incidents_current")
     totals = _try_read(spark, totals_path)
     current = _try_read(spark, current_path)
+    if current is not None:
+        current = current.drop("bucket")
     latest = latest_per_key(batch, "incident_id", "reported_at")
     old = None if current is None else current.join(latest.select("incident_id"), "incident_id", "left_semi")
     merged = latest if old is None else latest_per_key(old.unionByName(latest), "incident_id", "reported_at")
@@ -216,7 +218,7 @@ def apply_severity_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         plus = merged.select("severity", F.lit(1).alias("n"), F.coalesce("damage_cost_usd", F.lit(0.0)).alias("dmg"))
         parts = [plus]
         if old is not None:
-            parts.append(old.select("severity", F.lit(-1).alias("n"), -F.coalesce("damage_cost_usd", F.lit(0.0)).alias("dmg")))
+            parts.append(old.select("severity", F.lit(-1).alias("n"), (-F.coalesce("damage_cost_usd", F.lit(0.0))).alias("dmg")))
         if totals is not None:
             parts.append(totals.select("severity", F.col("incidents").alias("n"), F.col("total_damage").alias("dmg")))
         union = parts[0]

@@ -61,3 +61,76 @@ def test_trip_upsert_survives_restarts(spark, sf_dir, duck):
         run_to_completion(writer, checkpoint)
     result = spark.read.parquet(target).drop("bucket").select(*cols)
     assert_same_rows(result, duck.execute(DEDUPE_TRIPS_SQL).fetchall())
+
+
+def _feed_in_parts(spark, sf_dir, table, parts, part_expr=None):
+    """Write a table as `parts` arrival files in a fresh folder (oldest first) for a multi-batch stream."""
+    rows = spark.read.parquet(os.path.join(sf_dir, f"{table}.parquet"))
+    if part_expr is None:
+        order = "received_at" if "received_at" in rows.columns else "reported_at"
+        part_expr = F.ntile(parts).over(Window.orderBy(order))
+    ranked = rows.withColumn("_part", part_expr).cache()
+    folder = tempfile.mkdtemp(prefix="feed-")
+    for part in range(1, parts + 1):
+        ranked.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(
+            os.path.join(folder, f"{table}_{part:02d}.parquet")
+        )
+    return folder
+
+
+def _stream(spark, folder, table):
+    from riskflow.streaming.feeds import table_schema
+
+    return (
+        spark.readStream.schema(table_schema(table))
+        .option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .parquet(folder)
+    )
+
+
+def test_daily_counts_over_many_batches(spark, sf_dir, duck):
+    folder = _feed_in_parts(spark, sf_dir, "trips", 5)
+    out = tempfile.mkdtemp(prefix="daily-")
+    daily, late = jobs.daily_trip_counts_stream(_stream(spark, folder, "trips"))
+    run_to_completion(daily.writeStream.format("parquet").option("path", f"{out}/daily"), f"{out}/ck-daily")
+    run_to_completion(late.writeStream.format("parquet").option("path", f"{out}/late"), f"{out}/ck-late")
+    assert_same_rows(spark.read.parquet(f"{out}/daily"), duck.execute(jobs.STREAM_DAILY_TRIP_COUNTS_SQL).fetchall())
+    late_rows = spark.read.parquet(f"{out}/late").count()
+    on_time = duck.execute(f"SELECT sum(trips) FROM ({jobs.STREAM_DAILY_TRIP_COUNTS_SQL})").fetchall()[0][0]
+    assert late_rows + on_time == duck.execute("SELECT count(*) FROM trips").fetchall()[0][0]
+
+
+def test_severity_totals_over_many_batches(spark, sf_dir, duck):
+    folder = _feed_in_parts(spark, sf_dir, "incidents", 4)
+    out = tempfile.mkdtemp(prefix="severity-")
+    for attempt in range(2):
+        # the second start finds nothing new: totals must not change
+        writer = _stream(spark, folder, "incidents").writeStream.foreachBatch(
+            lambda b, i: jobs.apply_severity_batch(b, i, out)
+        )
+        run_to_completion(writer, f"{out}/ck")
+        totals = spark.read.parquet(f"{out}/totals").drop("batch_id")
+        assert_same_rows(totals, duck.execute(jobs.STREAM_SEVERITY_TOTALS_SQL).fetchall())
+
+
+def test_severity_batch_rerun_is_not_double_counted(spark, sf_dir, duck):
+    out = tempfile.mkdtemp(prefix="severity-rerun-")
+    incidents = spark.read.parquet(os.path.join(sf_dir, "incidents.parquet"))
+    jobs.apply_severity_batch(incidents, 0, out)
+    jobs.apply_severity_batch(incidents, 0, out)
+    totals = spark.read.parquet(f"{out}/totals").drop("batch_id")
+    assert_same_rows(totals, duck.execute(jobs.STREAM_SEVERITY_TOTALS_SQL).fetchall())
+
+
+def test_landing_ingest_over_many_batches(spark, sf_dir):
+    folder = _feed_in_parts(spark, sf_dir, "landing_csv", 3, (F.pmod(F.xxhash64("file_name"), F.lit(3)) + 1).cast("int"))
+    out = tempfile.mkdtemp(prefix="landing-")
+    writer = _stream(spark, folder, "landing_csv").writeStream.foreachBatch(lambda b, i: jobs.ingest_landing_batch(b, i, out))
+    run_to_completion(writer, f"{out}/ck")
+    staged = spark.read.parquet(f"{out}/staged/trips").drop("batch_id")
+    batch = parse_csv_source(spark, sf_dir)
+    assert staged.exceptAll(batch).count() == 0 and batch.exceptAll(staged).count() == 0
+    log = spark.read.parquet(f"{out}/ingestion_log")
+    assert log.count() == spark.read.parquet(f"{sf_dir}/landing_csv.parquet").select("file_name").distinct().count()
