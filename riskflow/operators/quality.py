@@ -170,14 +170,16 @@ def head_null_counts(df: DataFrame, table: str, n: int = 1000) -> DataFrame:
 def duplicate_key_groups(df: DataFrame, table: str, key: str) -> DataFrame:
     """Non-NULL key values found in more than one row: copies and distinct full rows among them.
 
-    Whole rows are first collapsed to (row, count) with a map-side combine, then
-    grouped by key, so identical repeats never travel more than once per task.
+    Keys are counted first (partial aggregation, one small row per key and
+    task); only rows of repeated keys are then shuffled whole, so the full
+    table never moves with all its columns.
     """
-    rows = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    rows = keyed.join(repeated.select(key), key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         rows.groupBy(F.col(key).alias("key_value"))
         .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("copies") > 1)
         .select(F.lit(table).alias("table_name"), F.col("key_value").cast("bigint"), "copies", "distinct_rows")
     )
 

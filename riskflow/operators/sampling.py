@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Strata up to this size are ranked exactly as a whole; larger ones only in a
-# narrow band around their cut-off found by approximate quantiles.
+# narrow band around their cut-off found by approximate quantiles. The band
+# half-widths are candidates; each stratum uses the narrowest that exceeds the
+# quantile rank error (1 / accuracy) by a safe margin of rows.
 EXACT_RANK_LIMIT = 200_000
-QUANTILE_ACCURACY = 100_000
-BAND = 0.002
+QUANTILE_ACCURACY = 1_000_000
+BANDS = (1e-5, 1e-4, 1e-3, 1e-2)
+MIN_BAND_ROWS = 100
 
 
 def random_key(unit: str | Column, seed: int) -> Column:
@@ -27,18 +30,24 @@ def stratified_sample(units: DataFrame, unit: str, stratum: str, fraction: float
     a stratum holding a third of all units is never sorted in one task.
     """
     keyed = units.select(unit, stratum, random_key(unit, seed).alias("_h"))
-    lo_q, hi_q = max(0.0, fraction - BAND), min(1.0, fraction + BAND)
+    probs = sorted({max(0.0, fraction - b) for b in BANDS} | {min(1.0, fraction + b) for b in BANDS})
     stats = keyed.groupBy(F.col(stratum).alias("_st")).agg(
         F.count(F.lit(1)).alias("_s"),
-        F.percentile_approx("_h", [lo_q, hi_q], QUANTILE_ACCURACY).alias("_q"),
+        F.percentile_approx("_h", probs, QUANTILE_ACCURACY).alias("_q"),
     )
-    # the quantile band must span many rows, or its rounding could cross the cut-off
-    small = F.col("_s") <= max(EXACT_RANK_LIMIT, int(100 / BAND))
+    # narrowest band whose half-width covers the rank error plus MIN_BAND_ROWS rows
+    lo, hi = F.lit(None).cast("bigint"), F.lit(None).cast("bigint")
+    for b in sorted(BANDS, reverse=True):
+        ok = F.col("_s") * F.lit(b - 2.0 / QUANTILE_ACCURACY) >= MIN_BAND_ROWS
+        lo_ix, hi_ix = probs.index(max(0.0, fraction - b)), probs.index(min(1.0, fraction + b))
+        lo = F.when(ok, F.col("_q")[lo_ix] if fraction - b > 0 else F.lit(None).cast("bigint")).otherwise(lo)
+        hi = F.when(ok, F.col("_q")[hi_ix] if fraction + b < 1 else F.lit(None).cast("bigint")).otherwise(hi)
+    small = F.col("_s") <= EXACT_RANK_LIMIT
     stats = stats.select(
         "_st",
         F.floor(F.col("_s") * fraction + 0.5).cast("bigint").alias("_k"),
-        F.when(small | (F.lit(lo_q) == 0.0), F.lit(None).cast("bigint")).otherwise(F.col("_q")[0]).alias("_lo"),
-        F.when(small | (F.lit(hi_q) == 1.0), F.lit(None).cast("bigint")).otherwise(F.col("_q")[1]).alias("_hi"),
+        F.when(small, F.lit(None).cast("bigint")).otherwise(lo).alias("_lo"),
+        F.when(small, F.lit(None).cast("bigint")).otherwise(hi).alias("_hi"),
     )
     j = keyed.join(stats, F.col(stratum).eqNullSafe(F.col("_st")), "inner").drop("_st")
     below = F.col("_lo").isNotNull() & (F.col("_h") <= F.col("_lo"))

@@ -40,20 +40,22 @@ def feature_matrix(analytical: DataFrame) -> DataFrame:
     return analytical.select(*RISK_COLUMNS, LABEL_COLUMN)
 
 
-def write_partitioned(df: DataFrame, path: str, dynamic: bool = False, files_per_month: int = 4) -> None:
+def write_partitioned(df: DataFrame, path: str, dynamic: bool = False, partitions: int | None = None) -> None:
     """Write Parquet under year=YYYY/month=MM.
 
     The month folder is zero-padded. Rows without a date land in the default
     partition. `dynamic=True` replaces only the months present in `df`; otherwise
-    the whole table is replaced. Rows are shuffled on (year, month, salt), so a
-    month is written by `files_per_month` tasks: no single task receives a whole
-    busy month, and no folder collects one small file from every task.
+    the whole table is replaced. Rows are range-partitioned on (year, month,
+    trip_id): each task writes one contiguous slice, a busy month is split over
+    as many tasks as its size needs, and a month's folder holds files in
+    proportion to its size rather than one file per task.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_month))
     out = df.withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
+    ranged = out.repartitionByRange(partitions, "year", "month", "trip_id") if partitions else out.repartitionByRange(
+        "year", "month", "trip_id"
+    )
     (
-        out.repartition("year", "month", salt)
-        .write.mode("overwrite")
+        ranged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy("year", "month")
         .parquet(path)

@@ -114,8 +114,9 @@ def merge_into_bucketed(batch: DataFrame, target: str, key: str, order_col: str,
     fresh = latest_per_key(batch, key, order_col).withColumn("bucket", bucket)
     current = _try_read(spark, target)
     if current is not None:
-        touched = fresh.select("bucket").distinct()
-        old = current.join(touched, "bucket", "left_semi")
+        # at most `buckets` ids reach the driver; the filter prunes the stored partitions
+        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+        old = current.where(F.col("bucket").isin(touched))
         fresh = latest_per_key(old.unionByName(fresh).drop("bucket"), key, order_col).withColumn("bucket", bucket)
         fresh = fresh.checkpoint()
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
@@ -210,6 +211,9 @@ def apply_severity_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     if current is not None:
         current = current.drop("bucket")
     latest = latest_per_key(batch, "incident_id", "reported_at")
+    if current is not None:
+        touched = [r["b"] for r in latest.select(F.pmod(F.xxhash64("incident_id"), F.lit(UPSERT_BUCKETS)).alias("b")).distinct().collect()]
+        current = spark.read.parquet(current_path).where(F.col("bucket").isin(touched)).drop("bucket")
     old = None if current is None else current.join(latest.select("incident_id"), "incident_id", "left_semi")
     merged = latest if old is None else latest_per_key(old.unionByName(latest), "incident_id", "reported_at")
     merged = merged.checkpoint()

@@ -64,10 +64,10 @@ def test_heavy_drivers(spark, sf_dir, duck):
 def test_stratified_sample_exact_sizes(spark, sf_dir, monkeypatch):
     units = dedupe_trips_of(spark.read.parquet(f"{sf_dir}/trips.parquet")).select("trip_id", "time_of_day")
     sizes = {r["time_of_day"]: r["n"] for r in units.groupBy("time_of_day").agg(F.count("*").alias("n")).collect()}
-    for limit, band in ((sampling_ops.EXACT_RANK_LIMIT, sampling_ops.BAND), (0, 0.05)):
-        # a zero limit and a wide band send the strata of 2,000+ units through the quantile-band path
+    for limit, min_rows in ((sampling_ops.EXACT_RANK_LIMIT, sampling_ops.MIN_BAND_ROWS), (0, 30)):
+        # a zero limit and a small row margin send the strata of 3,000+ units through the quantile-band path
         monkeypatch.setattr(sampling_ops, "EXACT_RANK_LIMIT", limit)
-        monkeypatch.setattr(sampling_ops, "BAND", band)
+        monkeypatch.setattr(sampling_ops, "MIN_BAND_ROWS", min_rows)
         a = sampling_ops.stratified_sample(units, "trip_id", "time_of_day", 0.1, 42).toPandas()
         b = sampling_ops.stratified_sample(units, "trip_id", "time_of_day", 0.1, 42).toPandas()
         assert a["trip_id"].is_unique
