@@ -63,3 +63,24 @@ def ordered_categories(df: DataFrame, column: str, order: Sequence[str], positio
     return df.where(F.col(column).isin(list(order))).withColumn(
         position, F.array_position(F.array(*[F.lit(v) for v in order]), F.col(column)).cast("int")
     )
+
+
+def incidents_only(df: DataFrame, label: str = "had_incident") -> DataFrame:
+    """The rows that had an incident."""
+    return df.where(F.col(label) == 1)
+
+
+def rate_pivot(df: DataFrame, row: str, column: str, label: str = "had_incident", row_order: Sequence[str] | None = None) -> DataFrame:
+    """Mean of the label with `row` values as rows and `column` values as columns (alphabetical).
+
+    NULL keys are dropped first. The column values are gathered from the data
+    (one small distinct aggregate) and passed to `pivot`, so the pivot itself
+    runs as one aggregation; an unobserved cell is NULL. With `row_order`, only
+    the listed row values are kept, in that order.
+    """
+    src = drop_null_keys(df, [row, column])
+    values = sorted(r[0] for r in src.select(column).distinct().collect())
+    wide = src.groupBy(row).pivot(column, values).agg(F.avg(F.col(label).cast("double")))
+    if row_order is not None:
+        wide = ordered_categories(wide, row, row_order, "_order").orderBy("_order").drop("_order")
+    return wide

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskflow.functions import round_half_even
 from riskflow.operators.correlation import correlation_matrix as pairwise_correlations
 from riskflow.operators.correlation import feature_correlations, rank_by_strength, with_labels
-from riskflow.operators.rates import ordered_categories, rate_by, value_counts, with_share
+from riskflow.operators.rates import ordered_categories, rate_by, rate_pivot, value_counts, with_share
 from riskflow.plans.analytical import analytical_frame, with_analytical
 from riskflow.session import checkpoint_dir
 from riskflow.schemas import LABEL_COLUMN, RISK_COLUMNS, RISK_LABELS, TIME_OF_DAY_ORDER
@@ -158,6 +158,11 @@ def incident_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_heatmap_of(analytical_frame(spark, data_dir))
 
 
+def incident_heatmap_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heatmap as a matrix: listed times of day as rows, road types as columns."""
+    return rate_pivot(analytical_frame(spark, data_dir), "time_of_day", "road_type", LABEL_COLUMN, TIME_OF_DAY_ORDER)
+
+
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return severity_distribution_of(analytical_frame(spark, data_dir))
 

@@ -167,6 +167,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
+def query_to_csv(spark: SparkSession, query: str, path: str, single_file: bool = False) -> int:
+    """Run a SQL query over the session's tables and views, write it as CSV with a header, return the rows."""
+    return write_csv(spark.sql(query), path, single_file)
+
+
 def export_analytical_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the full analytical table as CSV and return the rows read back with their types."""
     analytical = analytical_frame(spark, data_dir)

@@ -123,3 +123,24 @@ def test_constant_feature_gives_null_correlation(spark):
     df = spark.range(1003).repartition(7).selectExpr("3.7 AS x", "CAST(id % 3 = 0 AS INT) AS y", "id % 5 AS z")
     got = {r["risk_column"]: r["correlation"] for r in feature_correlations(df, ["x", "z"], "y").collect()}
     assert got["x"] is None and got["z"] is not None
+
+
+def test_heatmap_matrix(tables):
+    from riskflow.operators.rates import rate_pivot
+
+    wide = rate_pivot(analytical_rows(tables), "time_of_day", "road_type", "had_incident", ["Morning", "Afternoon", "Evening", "Night"])
+    rows = [r.asDict() for r in wide.collect()]
+    assert [r["time_of_day"] for r in rows] == ["Morning", "Afternoon", "Evening", "Night"]
+    assert list(rows[0])[1:] == ["Gravel", "Highway", "Mountain", "Urban"]
+    evening = rows[2]
+    assert evening["Highway"] == 0.0 and evening["Urban"] is None
+
+
+def test_query_to_csv_and_views(spark, tables, tmp_path):
+    from riskflow.plans.bi import query_to_csv
+
+    tables["trips"].createOrReplaceTempView("fixture_trips")
+    n = query_to_csv(spark, "SELECT trip_id, time_of_day FROM fixture_trips WHERE trip_id < 4", str(tmp_path / "out"), True)
+    assert n == 3
+    back = spark.read.option("header", True).csv(str(tmp_path / "out")).collect()
+    assert sorted(r["trip_id"] for r in back) == ["1", "2", "3"]
