@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from riskflow.operators.correlation import correlation_matrix as pairwise_correl
 from riskflow.operators.correlation import feature_correlations, rank_by_strength, with_labels
 from riskflow.operators.rates import ordered_categories, rate_by, rate_pivot, value_counts, with_share
 from riskflow.plans.analytical import analytical_frame, with_analytical
-from riskflow.session import checkpoint_dir
+from riskflow.session import checkpoint_dir, output_dir
 from riskflow.schemas import LABEL_COLUMN, RISK_COLUMNS, RISK_LABELS, TIME_OF_DAY_ORDER
 
 INCIDENT_RATE_THRESHOLD = 0.15
@@ -118,19 +120,20 @@ def top_incident_drivers(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 
 def risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the factors, compute every chart breakdown and print the top three.
+    """Rank the factors, store every chart breakdown and print the top three.
 
-    Returns the ranking; `analysis_report_of` gives the breakdowns as DataFrames.
-    The analytical rows are checkpointed once so the six outputs share one join.
+    The analytical rows are checkpointed once so the six outputs share one
+    join; each (small, aggregated) output is written under `analysis/` in the
+    output folder. Returns the ranking.
     """
     checkpoint_dir(spark)
     analytical = analytical_frame(spark, data_dir).checkpoint()
-    report = analysis_report_of(analytical)
-    for name, df in report.items():
-        if name != "ranking":
-            df.collect()
-    print_top_factors(report["ranking"])
-    return report["ranking"]
+    folder = os.path.join(output_dir(spark), "analysis")
+    for name, df in analysis_report_of(analytical).items():
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
+    ranking = spark.read.parquet(os.path.join(folder, "ranking"))
+    print_top_factors(ranking)
+    return ranking
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

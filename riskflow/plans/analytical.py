@@ -210,3 +210,12 @@ PARTITION_COUNTS_SQL = with_analytical(
 RISK_FACTOR_SUMMARY_SQL = with_analytical(
     "SELECT " + ", ".join(RISK_COLUMNS + [LABEL_COLUMN]) + " FROM analytical_dated"
 )
+
+JOIN_SOURCES_SQL = "WITH " + ANALYTICAL_CTE.strip() + "\nSELECT * FROM joined"
+
+TRIP_RISK_SCORES_SQL = with_analytical("SELECT trip_id, had_incident, " + ", ".join(RISK_COLUMNS) + " FROM analytical_dated")
+
+REBUILD_MONTHS_SQL = with_analytical(
+    "SELECT " + ", ".join(ANALYTICAL_COLUMNS) + " FROM analytical_dated"
+    " WHERE (year = 2023 AND month = 1) OR (year = 2024 AND month = 2)"
+)

@@ -347,3 +347,70 @@ SELECT driver_id, km, hours, incidents,
        CASE WHEN hours <> 0 THEN incidents * 100.0 / hours END AS per_100_hours
 FROM per_driver"""
 )
+
+
+VEHICLE_RISK_PROFILE_SQL = with_analytical(
+    """SELECT vehicle_id, count(*) AS rows, count(DISTINCT trip_id) AS trips,
+       count(*) FILTER (WHERE had_incident = 1) AS incidents,
+       count(*) FILTER (WHERE had_incident = 1) / count(*) AS incident_rate,
+       avg(risk_maintenance) AS avg_maintenance_risk,
+       avg(CAST(NOT cargo_weight_compliance AS DOUBLE)) AS cargo_noncompliance_rate
+FROM analytical_dated WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id"""
+)
+
+TOP_RISKY_DRIVERS_SQL = with_analytical(
+    """SELECT CAST(row_number() OVER (ORDER BY incident_rate DESC, driver_id) AS INTEGER) AS rank,
+       driver_id, rows, incidents, incident_rate
+FROM (SELECT driver_id, count(*) AS rows, count(*) FILTER (WHERE had_incident = 1) AS incidents,
+             count(*) FILTER (WHERE had_incident = 1) / count(*) AS incident_rate
+      FROM analytical_dated WHERE driver_id IS NOT NULL GROUP BY driver_id HAVING count(*) >= 30)
+ORDER BY incident_rate DESC, driver_id LIMIT 20"""
+)
+
+DRIVER_RATE_SHRINKAGE_SQL = with_analytical(
+    """, d AS (
+  SELECT driver_id, count(*) AS n, sum(had_incident) AS k, sum(had_incident) / count(*) AS raw
+  FROM analytical_dated WHERE driver_id IS NOT NULL GROUP BY driver_id
+), m AS (SELECT avg(raw) AS m, var_pop(raw) AS v FROM d),
+p AS (
+  SELECT m, v, CASE WHEN v > 0 AND v < m * (1 - m) THEN m * (m * (1 - m) / v - 1) END AS alpha,
+         CASE WHEN v > 0 AND v < m * (1 - m) THEN (1 - m) * (m * (1 - m) / v - 1) END AS beta FROM m
+)
+SELECT driver_id, n, k, raw, alpha, beta,
+       CASE WHEN alpha IS NOT NULL THEN (k + alpha) / (n + alpha + beta) ELSE m END AS shrunk
+FROM d, p"""
+)
+
+
+
+def _abs_corr_sql(x: str, y: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    return (
+        f"CASE WHEN count(CASE WHEN {both} THEN 1 END) >= 2"
+        f" AND min(CASE WHEN {both} THEN {x} END) < max(CASE WHEN {both} THEN {x} END)"
+        f" AND min(CASE WHEN {both} THEN {y} END) < max(CASE WHEN {both} THEN {y} END)"
+        f" THEN abs(corr({y}, {x})) END"
+    )
+
+
+_WEIGHTS = ",\n".join(f"  {_abs_corr_sql(c, LABEL_COLUMN)} AS w_{c}" for c in RISK_COLUMNS)
+_NUM = " + ".join(f"coalesce(w_{c} * {c}, 0)" for c in RISK_COLUMNS)
+_DEN = " + ".join(f"CASE WHEN {c} IS NOT NULL AND w_{c} IS NOT NULL THEN w_{c} ELSE 0 END" for c in RISK_COLUMNS)
+
+COMPOSITE_RISK_SCORE_SQL = with_analytical(
+    f""", w AS (SELECT\n{_WEIGHTS}\nFROM analytical_dated)
+SELECT trip_id, had_incident, CASE WHEN ({_DEN}) > 0 THEN ({_NUM}) / ({_DEN}) END AS composite
+FROM analytical_dated, w"""
+)
+
+TOP_RISKY_TRIPS_SQL = with_analytical(
+    f""", w AS (SELECT\n{_WEIGHTS}\nFROM analytical_dated),
+scored AS (
+  SELECT trip_id, had_incident, CASE WHEN ({_DEN}) > 0 THEN ({_NUM}) / ({_DEN}) END AS composite
+  FROM analytical_dated, w
+), per_trip AS (
+  SELECT trip_id, max(composite) AS composite, max(had_incident) AS had_incident FROM scored GROUP BY trip_id
+)
+SELECT trip_id, composite, had_incident, CAST(row_number() OVER (ORDER BY composite DESC, trip_id) AS INTEGER) AS rank
+FROM per_trip WHERE composite IS NOT NULL ORDER BY composite DESC, trip_id LIMIT 20"""
+)
