@@ -150,14 +150,17 @@ def factor_correlations_by_month(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the analysed rows: trips, incidents, rate, damage and injuries."""
     return summary_stats_of(analytical_frame(spark, data_dir))
 
 
 def incident_rate_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded incident rate and row count per weather condition, flagging rates above 15%."""
     return incident_rate_by_weather_of(analytical_frame(spark, data_dir))
 
 
 def incident_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rate of each listed time of day against each road type, in long form."""
     return incident_heatmap_of(analytical_frame(spark, data_dir))
 
 
@@ -167,10 +170,12 @@ def incident_heatmap_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows per severity with their percentage share, largest first."""
     return severity_distribution_of(analytical_frame(spark, data_dir))
 
 
 def incident_type_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows per incident type, largest first."""
     return incident_type_frequency_of(analytical_frame(spark, data_dir))
 
 

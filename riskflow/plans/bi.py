@@ -116,10 +116,12 @@ def time_road_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident row of the analytical table with twenty descriptive columns."""
     return incident_detail_of(analytical_frame(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight headline safety KPIs as (position, metric, value, format) rows."""
     return kpi_summary_of(analytical_frame(spark, data_dir))
 
 
