@@ -6,8 +6,8 @@ data. A small run-state table records finished stages; a restarted run skips
 them. The ingestion log is appended once per run (keyed by the run id), not
 once per attempt.
 
-Command line: python -m riskflow.plans.pipeline LANDING_DIR OUTPUT_DIR
-(exits non-zero when a stage fails).
+Command line: python -m riskflow.plans.pipeline LANDING_DIR OUTPUT_DIR [--fail-fast]
+(exits non-zero when a stage fails; with --fail-fast, failed data-quality checks fail the run).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from riskflow.plans.analysis import analysis_report_of, print_top_factors
 from riskflow.plans.analytical import ANALYTICAL_TABLE, analytical_rows, read_partitioned, store_analytical_table, write_partitioned
 from riskflow.plans.bi import export_extracts
 from riskflow.plans.ingest import ingest, staged_tables
-from riskflow.plans.quality import store_validation_report, validation_report_of
+from riskflow.plans.quality import check_report, store_validation_report, validation_report_of
 from riskflow.session import output_dir
 from riskflow.sources.tables import read_table
 
@@ -60,8 +60,8 @@ def _ingest(spark, landing, root, run_id, stop_inside):
     return sum(counts.values())
 
 
-def _validate(spark, landing, root, run_id, stop_inside):
-    report = store_validation_report(validation_report_of(staged_tables(spark, root)), root)
+def _validate(spark, landing, root, run_id, stop_inside, fail_fast=False):
+    report = check_report(store_validation_report(validation_report_of(staged_tables(spark, root)), root), fail_fast)
     if stop_inside == "validate":
         raise StageStopped("stopped inside validate")
     return report.count()
@@ -102,11 +102,14 @@ def _export(spark, landing, root, run_id, stop_inside):
 STAGE_FUNCTIONS = {"ingest": _ingest, "validate": _validate, "transform": _transform, "analyze": _analyze, "export": _export}
 
 
-def run_stages(spark: SparkSession, landing: DataFrame, root: str, stop_inside: str | None = None) -> list[tuple]:
+def run_stages(
+    spark: SparkSession, landing: DataFrame, root: str, stop_inside: str | None = None, fail_fast: bool = False
+) -> list[tuple]:
     """Run (or resume) the pipeline into `root`; returns (stage, status, rows_out, seconds) rows.
 
     An unfinished earlier run is resumed: its finished stages are skipped. A
-    stage that raises is FAILED and the stages after it are NOT_RUN.
+    stage that raises is FAILED and the stages after it are NOT_RUN. Failed
+    data-quality checks only fail the validate stage when `fail_fast` is set.
     """
     state = _read_state(spark, root)
     runs = {}
@@ -125,7 +128,11 @@ def run_stages(spark: SparkSession, landing: DataFrame, root: str, stop_inside:
             continue
         start = time.monotonic()
         try:
-            rows_out = STAGE_FUNCTIONS[stage](spark, landing, root, run_id, stop_inside)
+            func = STAGE_FUNCTIONS[stage]
+            if stage == "validate":
+                rows_out = func(spark, landing, root, run_id, stop_inside, fail_fast)
+            else:
+                rows_out = func(spark, landing, root, run_id, stop_inside)
         except Exception as exc:  # a failed stage stops the run; its error is reported
             print(f"stage {stage} failed: {exc}", file=sys.stderr)
             results.append((stage, "FAILED", None, time.monotonic() - start))
@@ -167,15 +174,17 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_inside: str = "tr
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = argv if argv is not None else sys.argv[1:]
+    args = list(argv if argv is not None else sys.argv[1:])
+    fail_fast = "--fail-fast" in args
+    args = [a for a in args if a != "--fail-fast"]
     if len(args) != 2:
-        print("usage: python -m riskflow.plans.pipeline LANDING_DIR OUTPUT_DIR", file=sys.stderr)
+        print("usage: python -m riskflow.plans.pipeline LANDING_DIR OUTPUT_DIR [--fail-fast]", file=sys.stderr)
         return 2
     from riskflow.session import OUTPUT_DIR_CONF, build_session
     from riskflow.sources.landing import read_landing_files
 
     spark = build_session(conf={OUTPUT_DIR_CONF: args[1]})
-    results = run_stages(spark, read_landing_files(spark, args[0]), args[1])
+    results = run_stages(spark, read_landing_files(spark, args[0]), args[1], fail_fast=fail_fast)
     for row in results:
         print(*row, sep="\t")
     return 0 if all(status == "DONE" for _, status, _, _ in results) else 1

@@ -58,9 +58,26 @@ def store_validation_report(report: DataFrame, root: str) -> DataFrame:
     return report.sparkSession.read.parquet(path)
 
 
-def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every data-quality check over the source tables and store the report."""
-    return store_validation_report(validation_report_of(read_sources(spark, data_dir)), output_dir(spark))
+class ValidationFailed(RuntimeError):
+    """Raised by `check_report` when failed checks must stop the run."""
+
+
+def check_report(report: DataFrame, fail_fast: bool) -> DataFrame:
+    """Return the report; with `fail_fast`, raise when any check failed (one small aggregate)."""
+    if fail_fast:
+        failed = report.where(F.col("status") == "FAIL").select("check").limit(20).collect()
+        if failed:
+            raise ValidationFailed("failed checks: " + "; ".join(r["check"] for r in failed))
+    return report
+
+
+def validate_sources(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
+    """Run every data-quality check over the source tables and store the report.
+
+    Failed checks are reported, not fatal, unless `fail_fast` is set.
+    """
+    report = store_validation_report(validation_report_of(read_sources(spark, data_dir)), output_dir(spark))
+    return check_report(report, fail_fast)
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,3 +144,12 @@ def test_query_to_csv_and_views(spark, tables, tmp_path):
     assert n == 3
     back = spark.read.option("header", True).csv(str(tmp_path / "out")).collect()
     assert sorted(r["trip_id"] for r in back) == ["1", "2", "3"]
+
+
+def test_fail_fast_stops_on_failed_checks(tables):
+    from riskflow.plans.quality import ValidationFailed, check_report
+
+    report = validation_report_of(tables)
+    assert check_report(report, fail_fast=False).count() == 27
+    with pytest.raises(ValidationFailed):
+        check_report(report, fail_fast=True)

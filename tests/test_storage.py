@@ -99,3 +99,9 @@ def test_failed_stage_stops_the_run(spark, sf_dir, tmp_path):
     assert "FAILED" in statuses
     after = statuses[statuses.index("FAILED") + 1 :]
     assert all(s == "NOT_RUN" for s in after)
+
+
+def test_fail_fast_fails_the_validate_stage(spark, tmp_path):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    results = pipeline.run_stages(spark, read_table(spark, small, "landing_csv"), str(tmp_path), fail_fast=True)
+    assert [s for _, s, _, _ in results] == ["DONE", "FAILED", "NOT_RUN", "NOT_RUN", "NOT_RUN"]
