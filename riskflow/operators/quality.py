@@ -57,6 +57,38 @@ def null_checks(df: DataFrame, table: str, columns: Sequence[str] | None = None)
     return clean.unionByName(failed)
 
 
+def table_checks(df: DataFrame, table: str, rules: Sequence[tuple[str, float, float]]) -> DataFrame:
+    """Null checks and range checks of one table from a single aggregate (one scan of the table).
+
+    Same rows and wording as `null_checks` followed by `range_checks`; the
+    aggregate is shared by both row sets, so Spark computes it once.
+    """
+    cols = list(df.columns)
+    present = [(c, lo, hi) for c, lo, hi in rules if c in df.columns]
+    aggs = ["count(1) AS total"] + [f"count_if({_q(c)} IS NULL) AS n{i}" for i, c in enumerate(cols)]
+    aggs += [f"count_if({_q(c)} < {lo} OR {_q(c)} > {hi}) AS r{i}" for i, (c, lo, hi) in enumerate(present)]
+    agg = df.agg(*[F.expr(a) for a in aggs])
+    null_rows = ", ".join(
+        f"named_struct('check', {_lit(table + '.' + c + ': null values')}, 'status', 'FAIL',"
+        f" 'detail', concat(CAST(n{i} AS STRING), ' nulls found'), 'keep', n{i} > 0)"
+        for i, c in enumerate(cols)
+    )
+    total_nulls = " + ".join(f"n{i}" for i in range(len(cols))) or "0"
+    clean = f"named_struct('check', {_lit(table + ': no nulls')}, 'status', 'PASS', 'detail', '', 'keep', ({total_nulls}) = 0)"
+    range_rows = []
+    for i, (c, lo, hi) in enumerate(present):
+        name = _lit(f"{table}.{c}: range [{_bound_text(lo)}, {_bound_text(hi)}]")
+        detail = f"concat(format_number(CAST(r{i} AS DOUBLE), 0), ' rows (', format_number(r{i} * 100.0D / total, 1), '%)')"
+        range_rows.append(
+            f"named_struct('check', {name}, 'status', IF(r{i} = 0, 'PASS', 'FAIL'), 'detail', IF(r{i} = 0, '', {detail}), 'keep', true)"
+        )
+    rows = agg.selectExpr("inline(array(" + ", ".join([clean, null_rows] + range_rows) + "))").where("keep").drop("keep")
+    missing = [_missing_column_check(f"{table}.{c}: range check", c) for c, _, _ in rules if c not in df.columns]
+    for m in missing:
+        rows = rows.unionByName(m)
+    return rows
+
+
 def duplicate_check(df: DataFrame, table: str, key: str) -> DataFrame:
     """Rows minus distinct non-NULL keys; every NULL key counts as a duplicate."""
     if key not in df.columns:

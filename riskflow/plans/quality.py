@@ -19,6 +19,7 @@ from riskflow.operators.quality import (
     range_checks,
     range_violation_rows,
     summarize_checks,
+    table_checks,
 )
 from riskflow.schemas import FOREIGN_KEYS, PRIMARY_KEYS, RANGE_RULES, SOURCES, table_columns
 from riskflow.session import output_dir
@@ -39,12 +40,10 @@ def validation_report_of(tables: dict[str, DataFrame], prefix: str = "stg_") ->
 
     Null checks scan every row. Each table's range rules share one aggregate.
     """
-    parts = [null_checks(tables[t], f"{prefix}{t}") for t in SOURCES]
+    parts = [
+        table_checks(tables[t], f"{prefix}{t}", [(c, lo, hi) for tt, c, lo, hi in RANGE_RULES if tt == t]) for t in SOURCES
+    ]
     parts += [duplicate_check(tables[t], f"{prefix}{t}", k) for t, k in PRIMARY_KEYS.items()]
-    for t in SOURCES:
-        rules = [(c, lo, hi) for tt, c, lo, hi in RANGE_RULES if tt == t]
-        if rules:
-            parts.append(range_checks(tables[t], f"{prefix}{t}", rules))
     parts += [
         orphan_count_check(tables[c], f"{prefix}{c}", cc, tables[p], f"{prefix}{p}", pc) for c, cc, p, pc in FOREIGN_KEYS
     ]

@@ -153,3 +153,16 @@ def test_fail_fast_stops_on_failed_checks(tables):
     assert check_report(report, fail_fast=False).count() == 27
     with pytest.raises(ValidationFailed):
         check_report(report, fail_fast=True)
+
+
+def test_fused_checks_equal_separate_checks(tables):
+    from riskflow.operators.quality import null_checks, range_checks, table_checks
+    from riskflow.schemas import RANGE_RULES
+
+    for name, df in tables.items():
+        rules = [(c, lo, hi) for t, c, lo, hi in RANGE_RULES if t == name]
+        separate = null_checks(df, name)
+        if rules:
+            separate = separate.unionByName(range_checks(df, name, rules))
+        fused = table_checks(df, name, rules)
+        assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, separate.collect()))
