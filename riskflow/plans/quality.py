@@ -231,3 +231,46 @@ SELECT * FROM (
   FROM trips t
 ) WHERE len(reasons) > 0
 """
+
+
+def _validation_sql(prefix: str = "stg_") -> str:
+    parts = []
+    for t in SOURCES:
+        cols = table_columns(t)
+        total = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in cols)
+        parts.append(f"SELECT '{prefix}{t}: no nulls' AS check, 'PASS' AS status, '' AS detail FROM {t} HAVING {total} = 0")
+        for c in cols:
+            parts.append(
+                f"SELECT '{prefix}{t}.{c}: null values', 'FAIL', CAST(count(*) FILTER (WHERE {c} IS NULL) AS VARCHAR) || ' nulls found'"
+                f" FROM {t} HAVING count(*) FILTER (WHERE {c} IS NULL) > 0"
+            )
+    for t, k in PRIMARY_KEYS.items():
+        d = f"count(*) - count(DISTINCT {k})"
+        parts.append(
+            f"SELECT '{prefix}{t}: duplicate {k}s', CASE WHEN {d} = 0 THEN 'PASS' ELSE 'FAIL' END,"
+            f" CASE WHEN {d} = 0 THEN '' ELSE CAST({d} AS VARCHAR) || ' duplicates' END FROM {t}"
+        )
+    for t, c, lo, hi in RANGE_RULES:
+        n = f"count(*) FILTER (WHERE {c} < {lo} OR {c} > {hi})"
+        label = f"[{int(lo) if float(lo).is_integer() else lo}, {int(hi) if float(hi).is_integer() else hi}]"
+        parts.append(
+            f"SELECT '{prefix}{t}.{c}: range {label}', CASE WHEN {n} = 0 THEN 'PASS' ELSE 'FAIL' END,"
+            f" CASE WHEN {n} = 0 THEN '' ELSE format('{{:,}}', {n}) || ' rows (' || printf('%.1f', 100.0 * {n} / count(*)) || '%)' END"
+            f" FROM {t}"
+        )
+    for c, cc, p, pc in FOREIGN_KEYS:
+        n = f"count(*) FILTER (WHERE {cc} IS NULL OR {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL))"
+        parts.append(
+            f"SELECT '{prefix}{c}.{cc} → {prefix}{p}', CASE WHEN {n} = 0 THEN 'PASS' ELSE 'FAIL' END,"
+            f" CASE WHEN {n} = 0 THEN '' ELSE format('{{:,}}', {n}) || ' orphan rows' END FROM {c}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL of the validation report over the five source tables, and of its summary.
+VALIDATE_SOURCES_SQL = _validation_sql()
+VALIDATION_SUMMARY_SQL = (
+    "SELECT count(*) AS total_checks, count(*) FILTER (WHERE status = 'PASS') AS passed,"
+    " count(*) FILTER (WHERE status = 'FAIL') AS failed, count(*) FILTER (WHERE status = 'FAIL') = 0 AS safe_to_proceed"
+    f" FROM ({VALIDATE_SOURCES_SQL})"
+)
