@@ -33,7 +33,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; the cluster must name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
+    try:
+        spark.sparkContext.setCheckpointDir(path)
+    except Exception:
+        # without a local SparkContext (Spark Connect) the server applies the setting itself
+        pass
     return path
 
 

@@ -19,10 +19,13 @@ def spread(df: DataFrame) -> DataFrame:
     splits (the normal case for large tables) is returned unchanged.
     """
     spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) read the table as it is
+        return df
+    return df.repartition(parallelism) if splits < parallelism else df
 
 
 # Tables that grow with the trip volume; the dimensions stay small enough to broadcast.
