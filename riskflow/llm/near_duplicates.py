@@ -15,7 +15,7 @@ from riskflow.llm.textarrays import mix, shingles
 from riskflow.operators.components import connected_components
 from riskflow.sources.tables import table_path
 
-BANDS, ROWS = 24, 6
+BANDS, ROWS = 32, 8
 REGISTERS = BANDS * ROWS
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,7 +49,7 @@ def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts:
 
 
 def sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(id, copy, text) to (id, copy, marks, bands): 16 bits of every register, and a key for every band."""
+    """(id, copy, text) to (id, copy, marks, bands): 8 bits of every register, and a key for every band."""
     for batch in batches:
         for row, end, text, shingle, count in shingles(batch.column(2), width):
             owner = signatures(text, shingle, weights(count), end - row)
@@ -57,7 +57,7 @@ def sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
             for r in range(ROWS):
                 keys = mix(keys * STEP + owner[:, r::ROWS])
             some = np.flatnonzero(np.bincount(text, minlength=end - row))
-            marks = [m.tobytes() for m in (owner[some] >> np.uint64(48)).astype(np.uint16)]
+            marks = [m.tobytes() for m in (owner[some] >> np.uint64(56)).astype(np.uint8)]
             bands = pa.ListArray.from_arrays(np.arange(0, BANDS * len(some) + 1, BANDS, dtype=np.int32), pa.array(keys[some].astype(np.int64).ravel()))
             yield pa.RecordBatch.from_arrays([batch.column(0)[row:end].take(pa.array(some)), batch.column(1)[row:end].take(pa.array(some)), pa.array(marks, pa.binary()), bands], ["id", "copy", "marks", "bands"])
 
@@ -65,7 +65,7 @@ def sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
 def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(a, b, marks of a, marks of b) to (a, b, share of equal registers)."""
     for batch in batches:
-        x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, REGISTERS) for i in (2, 3))
+        x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, REGISTERS) for i in (2, 3))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array((x == y).mean(axis=1))], ["a", "b", "alike"])
 
 
@@ -99,20 +99,40 @@ def verify(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(alike, pa.float64())], ["a", "b", "similarity"])
 
 
+def sieve(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The (id, text) rows whose id may be one of `ids`: all that are, and others by chance.
+
+    The ids are hashed into a bitmap of 1 MB, whatever their number, so that texts nobody asks
+    for are not shuffled to the join that follows.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(1 << 23))
+    words = ids.select((slot / 32).cast("int").alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int")).alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << 18, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    sent = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            yield batch.filter(pa.array((sent.value[at // 32] >> (at % 32)) & 1 == 1)).select(["id", "text"])
+
+    return rows.select("id", "text", slot.alias("slot")).mapInArrow(pick, rows.select("id", "text").schema)
+
+
 def candidates(signed: DataFrame, kind: str, least: float, close: float) -> DataFrame:
     """Pairs of texts that share a band and whose signatures agree in at least `least` of their registers.
 
     A bucket's texts are compared with its most central one, the text that meets most others in
-    all its buckets. Texts very close to it (`close`) are done; those left are compared with
+    all its buckets. Texts linked to it (`close`) are done; those left are compared with
     the next 2, 4, 8 ... central ones, until no bucket has two texts left. Groups of thousands of copies
     thus cost one pair per text, while no bucket is cut off.
     """
     keys = signed.select("id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     keys = stage(keys.join(shared, "key"), "bands")
-    centre = keys.groupBy("id").agg(F.sum("size").alias("centre"))
+    centre = stage(keys.groupBy("id").agg(F.sum("size").alias("centre")), "centres")
     left = stage(keys.drop("size").join(centre, "id"), "buckets")
-    marks = signed.select("id", "marks")
+    marks = stage(signed.select("id", "marks").join(centre, "id", "left_semi"), "marks")
     found, pivots = None, 1
     while True:
         first = Window.partitionBy("key").orderBy(F.desc("centre"), "id")
@@ -149,9 +169,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     equal = signed.groupBy("copy").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     distinct = stage(signed.join(equal, (signed["copy"] == equal["copy"]) & (signed["id"] == equal["first"])).select("id", "marks", "bands").dropDuplicates(["id"]), "distinct")
 
-    pairs = stage(candidates(distinct, kind, similarity - 0.13, similarity + 0.1), "candidates")
+    pairs = stage(candidates(distinct, kind, similarity - 0.1, similarity + 0.02), "candidates")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = stage(read.select("id", "text").join(wanted, "id").dropDuplicates(["id"]), "candidate-texts")
+    texts = stage(sieve(read, wanted).join(wanted, "id").dropDuplicates(["id"]), "candidate-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
     links = stage(both.mapInArrow(lambda b: verify(b, width), f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= similarity), "links")
 

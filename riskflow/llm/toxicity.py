@@ -117,7 +117,7 @@ def fit_toxicity(training: DataFrame, terms: tuple[tuple[str, ...], ...] = IDENT
         return known, (35.0 if len(labels) and labels[0] else -35.0), np.zeros(len(known.keys))
     # a sentence and its changed copy are neighbours: -1, then -2
     changes = ((np.cumsum(label < 0) - 1)[row[pair]] // 2, place[pair], np.where(label[row[pair]] == -1, 1.0, -1.0))
-    return known, *fit(renumber[row[text]], place[text], labels, len(known.keys), ridge=0.0005, pairs=changes, fairness=fairness)
+    return known, *fit(renumber[row[text]], place[text], labels, len(known.keys), ridge=0.0001, rounds=800, pairs=changes, fairness=fairness)
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label: str = "toxic", folds: int = 5, most: tuple[int, int] = (6000, 3000), cut: float = 0.5, **options) -> DataFrame:
