@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Strata up to this size are ranked exactly as a whole; larger ones only in a
-# narrow band around their cut-off found by approximate quantiles. The band
-# half-widths are candidates; each stratum uses the narrowest that exceeds the
-# quantile rank error (1 / accuracy) by a safe margin of rows.
-EXACT_RANK_LIMIT = 200_000
-QUANTILE_ACCURACY = 1_000_000
-BANDS = (1e-5, 1e-4, 1e-3, 1e-2)
-MIN_BAND_ROWS = 100
+PREFIX_BITS = 16
 
 
 def random_key(unit: str | Column, seed: int) -> Column:
@@ -24,39 +17,20 @@ def random_key(unit: str | Column, seed: int) -> Column:
 def stratified_sample(units: DataFrame, unit: str, stratum: str, fraction: float, seed: int) -> DataFrame:
     """Exactly round-half-up(fraction · size) distinct units per stratum (NULL one stratum), at random.
 
-    Units are ordered by a seeded hash. Each stratum's cut-off is located with
-    approximate quantiles (rank error far below the band), units clearly below
-    it are kept, and only the narrow band around it is ranked exactly, so even
-    a stratum holding a third of all units is never sorted in one task.
+    Units are ordered by a seeded hash. Counts per stratum and hash prefix show in which
+    prefix a stratum's cut-off lies: units before it are kept, and only that prefix, one of
+    65,536, is ranked, so no stratum is ever sorted as a whole.
     """
-    keyed = units.select(unit, stratum, random_key(unit, seed).alias("_h"))
-    probs = sorted({max(0.0, fraction - b) for b in BANDS} | {min(1.0, fraction + b) for b in BANDS})
-    stats = keyed.groupBy(F.col(stratum).alias("_st")).agg(
-        F.count(F.lit(1)).alias("_s"),
-        F.percentile_approx("_h", probs, QUANTILE_ACCURACY).alias("_q"),
-    )
-    # narrowest band whose half-width covers the rank error plus MIN_BAND_ROWS rows
-    lo, hi = F.lit(None).cast("bigint"), F.lit(None).cast("bigint")
-    for b in sorted(BANDS, reverse=True):
-        ok = F.col("_s") * F.lit(b - 2.0 / QUANTILE_ACCURACY) >= MIN_BAND_ROWS
-        lo_ix, hi_ix = probs.index(max(0.0, fraction - b)), probs.index(min(1.0, fraction + b))
-        lo = F.when(ok, F.col("_q")[lo_ix] if fraction - b > 0 else F.lit(None).cast("bigint")).otherwise(lo)
-        hi = F.when(ok, F.col("_q")[hi_ix] if fraction + b < 1 else F.lit(None).cast("bigint")).otherwise(hi)
-    small = F.col("_s") <= EXACT_RANK_LIMIT
-    stats = stats.select(
-        "_st",
-        F.floor(F.col("_s") * fraction + 0.5).cast("bigint").alias("_k"),
-        F.when(small, F.lit(None).cast("bigint")).otherwise(lo).alias("_lo"),
-        F.when(small, F.lit(None).cast("bigint")).otherwise(hi).alias("_hi"),
-    )
-    j = keyed.join(stats, F.col(stratum).eqNullSafe(F.col("_st")), "inner").drop("_st")
-    below = F.col("_lo").isNotNull() & (F.col("_h") <= F.col("_lo"))
-    above = F.col("_hi").isNotNull() & (F.col("_h") > F.col("_hi"))
-    sure = j.where(below)
-    kept = sure.groupBy(F.col(stratum).alias("_st")).agg(F.count(F.lit(1)).alias("_kept"))
-    band = j.where(~below & ~above).join(kept, F.col(stratum).eqNullSafe(F.col("_st")), "left").drop("_st")
-    w = Window.partitionBy(stratum).orderBy("_h", unit)
-    picked = band.withColumn("_r", F.row_number().over(w)).where(
-        F.col("_r") <= F.col("_k") - F.coalesce(F.col("_kept"), F.lit(0))
-    )
-    return sure.select(unit, stratum).unionByName(picked.select(unit, stratum))
+    prefix = F.shiftright("_h", 64 - PREFIX_BITS).alias("_p")
+    keyed = units.select(unit, stratum, random_key(unit, seed).alias("_h")).select("*", prefix)
+    whole = Window.partitionBy("_st")
+    counts = keyed.groupBy(F.col(stratum).alias("_st"), F.col("_p").alias("_q")).agg(F.count(F.lit(1)).alias("_n"))
+    places = counts.select(
+        "_st", "_q", F.floor(F.sum("_n").over(whole) * fraction + 0.5).alias("_k"),
+        F.sum("_n").over(whole.orderBy("_q")).alias("_to"), "_n",
+    ).where(F.col("_to") - F.col("_n") < F.col("_k"))
+    near = keyed.join(places, F.col(stratum).eqNullSafe(F.col("_st")) & (F.col("_p") == F.col("_q")))
+    cut = near.where(F.col("_to") > F.col("_k"))
+    ranked = cut.withColumn("_r", F.row_number().over(Window.partitionBy(stratum, "_p").orderBy("_h", unit)))
+    last = ranked.where(F.col("_r") <= F.col("_k") - F.col("_to") + F.col("_n"))
+    return near.where(F.col("_to") <= F.col("_k")).select(unit, stratum).unionByName(last.select(unit, stratum))

@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.operators.components import connected_components
 from riskflow.plans.analytical import analytical_frame
 from riskflow.schemas import LABEL_COLUMN
 from riskflow.session import checkpoint_dir
@@ -26,7 +27,7 @@ def _nearest(centers: list[list[float]], cols: list[str]) -> tuple[Column, Colum
     return best, best_d
 
 
-def driver_risk_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 1, max_rounds: int = 100) -> DataFrame:
+def driver_risk_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
     """Four driver risk clusters over standardized incident rate, speeding score and fatigue.
 
     Spark ML k-means gives the starting centers; exact Lloyd rounds (mean of
@@ -60,10 +61,12 @@ def driver_risk_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: i
     kk = max(1, min(k, distinct_points))
     model = KMeans(k=kk, seed=seed, featuresCol="v", maxIter=50).fit(VectorAssembler(inputCols=zcols, outputCol="v").transform(z))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = None
-    for _ in range(max_rounds):
+    before = None
+    while True:
         cluster, _d = _nearest(centers, zcols)
         current = z.withColumn("cluster", cluster)
+        if before is not None and not current.where(F.col("cluster") != before).limit(1).count():
+            break
         means = current.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).collect()
         new_centers = [list(c) for c in centers]
         for row in means:
@@ -74,10 +77,7 @@ def driver_risk_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: i
             far = z.withColumn("d", d2).orderBy(F.desc("d"), "driver_id").first()
             empty = [i for i in range(kk) if i not in {r["cluster"] for r in means}]
             new_centers[empty[0]] = [float(far[c]) for c in zcols]
-        assigned = current
-        if new_centers == centers:
-            break
-        centers = new_centers
+        centers, before = new_centers, cluster
     cluster, d2 = _nearest(centers, zcols)
     final = z.withColumn("cluster", cluster).withColumn("distance", F.sqrt(d2))
     order = final.groupBy("cluster").agg(F.avg("raw_rate").alias("r")).orderBy("r", "cluster").collect()
@@ -85,35 +85,21 @@ def driver_risk_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: i
     return final.select("driver_id", F.element_at(relabel, F.col("cluster")).cast("int").alias("cluster"), "distance")
 
 
-def sharing_components(edges: DataFrame, drivers: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of the driver–vehicle graph by min-label propagation.
+def sharing_components(edges: DataFrame) -> DataFrame:
+    """Each driver of the driver–vehicle graph with its group, named by the smallest driver_id in it.
 
-    Labels are the smallest driver_id in a component. Each round sends driver
-    labels to vehicles and back, both as grouped minimums (partial aggregation
-    keeps a driver with many vehicles cheap), and the labels are checkpointed
-    each round so lineage stays short. Stops when no label shrinks.
+    Every driver of a vehicle is linked to the vehicle's smallest driver, which joins the same
+    drivers as the vehicle itself does.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = drivers.select("driver_id", F.col("driver_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        vehicle_label = edges.join(labels, "driver_id").groupBy("vehicle_id").agg(F.min("label").alias("label"))
-        offered = edges.join(vehicle_label, "vehicle_id").select("driver_id", "label")
-        new = labels.unionByName(offered).groupBy("driver_id").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "driver_id").where(F.col("label") < F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    first = edges.groupBy("vehicle_id").agg(F.min("driver_id").alias("first"))
+    return connected_components(edges.join(first, "vehicle_id").select("driver_id", "first")).toDF("driver_id", "label")
 
 
 def vehicle_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of drivers linked through vehicles they both drove: driver, group id and group sizes."""
     trips = read_table(spark, data_dir, "trips").where(F.col("driver_id").isNotNull())
     edges = trips.where(F.col("vehicle_id").isNotNull()).select("driver_id", "vehicle_id").distinct()
-    drivers = trips.select("driver_id").distinct()
-    labels = sharing_components(edges, drivers)
+    labels = sharing_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_drivers"))
     vehicles = edges.join(labels, "driver_id").groupBy("label").agg(F.count_distinct("vehicle_id").alias("group_vehicles"))
     return (
