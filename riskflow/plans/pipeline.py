@@ -115,9 +115,12 @@ def run_stages(
     runs = {}
     for r in state:
         runs.setdefault(r["run_id"], {})[r["stage"]] = r
-    open_runs = [rid for rid, stages in runs.items() if len(stages) < len(STAGES)]
+    open_runs = [rid for rid, stages in runs.items() if not set(STAGES) <= set(stages)]
     run_id = max(open_runs) if open_runs else dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     done = runs.get(run_id, {})
+    if not done:
+        # known before the first stage, so that a run stopped within it resumes under the same id
+        _record(spark, root, run_id, "started", 0, 0.0)
     results, failed = [], False
     for stage in STAGES:
         if failed:

@@ -217,7 +217,8 @@ def apply_severity_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     old = None if current is None else current.join(latest.select("incident_id"), "incident_id", "left_semi")
     merged = latest if old is None else latest_per_key(old.unionByName(latest), "incident_id", "reported_at")
     merged = merged.checkpoint()
-    applied = -1 if totals is None else (totals.agg(F.max("batch_id")).first()[0] or -1)
+    last = None if totals is None else totals.agg(F.max("batch_id")).first()[0]
+    applied = -1 if last is None else last
     if batch_id > applied:
         plus = merged.select("severity", F.lit(1).alias("n"), F.coalesce("damage_cost_usd", F.lit(0.0)).alias("dmg"))
         parts = [plus]
