@@ -71,16 +71,14 @@ def incidents_only(df: DataFrame, label: str = "had_incident") -> DataFrame:
 
 
 def rate_pivot(df: DataFrame, row: str, column: str, label: str = "had_incident", row_order: Sequence[str] | None = None) -> DataFrame:
-    """Mean of the label with `row` values as rows and `column` values as columns (alphabetical).
+    """Mean of the label per `row` value, as a map from each `column` value met there.
 
-    NULL keys are dropped first. The column values are gathered from the data
-    (one small distinct aggregate) and passed to `pivot`, so the pivot itself
-    runs as one aggregation; an unobserved cell is NULL. With `row_order`, only
-    the listed row values are kept, in that order.
+    A map keeps values apart that differ only in case, which as columns would clash, and
+    needs no list of the values beforehand. NULL keys are dropped. With `row_order`, only the
+    listed row values are kept, in that order.
     """
-    src = drop_null_keys(df, [row, column])
-    values = sorted(r[0] for r in src.select(column).distinct().collect())
-    wide = src.groupBy(row).pivot(column, values).agg(F.avg(F.col(label).cast("double")))
+    cells = drop_null_keys(df, [row, column]).groupBy(row, column).agg(F.avg(F.col(label).cast("double")).alias("_rate"))
+    wide = cells.groupBy(row).agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct(column, "_rate")))).alias("rates"))
     if row_order is not None:
         wide = ordered_categories(wide, row, row_order, "_order").orderBy("_order").drop("_order")
     return wide

@@ -44,8 +44,8 @@ def summary_stats_of(analytical: DataFrame) -> DataFrame:
     """Headline figures: rows, incident rows, rate, and damage and injuries over incident rows."""
     inc = F.col(LABEL_COLUMN) == 1
     return analytical.agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.count_if(inc).alias("incidents"),
+        F.count(F.lit(1)).alias("total_trips"),
+        F.count_if(inc).alias("total_incidents"),
         F.try_divide(F.count_if(inc) * 100.0, F.count(F.lit(1)).cast("double")).alias("incident_rate_pct"),
         F.avg(F.when(inc, F.col("damage_cost_usd"))).alias("avg_damage_cost"),
         F.coalesce(F.sum(F.when(inc, F.col("damage_cost_usd"))), F.lit(0.0)).alias("total_damage_cost"),
@@ -64,8 +64,11 @@ def incident_rate_by_weather_of(analytical: DataFrame) -> DataFrame:
 
 
 def incident_heatmap_of(analytical: DataFrame) -> DataFrame:
-    """Incident rate of each listed time of day against each road type, in long form."""
-    rates = rate_by(analytical, ["time_of_day", "road_type"])
+    """Incident rate of each listed time of day against every road type, in long form; NULL where they never meet."""
+    # the rates are a few dozen rows, so pairing their times with their road types is cheap
+    observed = rate_by(analytical, ["time_of_day", "road_type"])
+    times = analytical.select("time_of_day").distinct()
+    rates = times.join(F.broadcast(observed.select("road_type").distinct())).join(observed, ["time_of_day", "road_type"], "left")
     return (
         ordered_categories(rates, "time_of_day", TIME_OF_DAY_ORDER, "time_order")
         .select("time_of_day", "time_order", "road_type", "incident_rate")
@@ -98,7 +101,7 @@ def analysis_report_of(analytical: DataFrame) -> dict[str, DataFrame]:
 
 def print_top_factors(ranking: DataFrame, k: int = 3) -> list:
     """Print the k strongest factors (k aggregated rows reach the driver)."""
-    top = ranking.where(F.col("rank") <= k).orderBy("rank").collect()
+    top = ranking.where(F.col("rank") <= k).select("rank", "risk_column", "risk_label", "correlation").orderBy("rank").collect()
     print(f"Top {k} incident drivers:")
     for row in top:
         corr = "n/a" if row["correlation"] is None else f"{row['correlation']:.4f}"
@@ -116,7 +119,7 @@ def risk_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_incident_drivers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k factors most strongly correlated with incidents."""
-    return risk_ranking_of(analytical_frame(spark, data_dir)).where(F.col("rank") <= k).orderBy("rank")
+    return risk_ranking_of(analytical_frame(spark, data_dir)).where(F.col("rank") <= k).select("rank", "risk_column", "risk_label", "correlation").orderBy("rank")
 
 
 def risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +218,7 @@ RISK_CORRELATIONS_SQL = _ranked_sql(
 )
 RISK_RANKING_SQL = _ranked_sql("SELECT risk_column, risk_label, correlation, rank FROM ranked ORDER BY rank")
 TOP_INCIDENT_DRIVERS_SQL = _ranked_sql(
-    "SELECT risk_column, risk_label, correlation, rank FROM ranked WHERE rank <= 3 ORDER BY rank"
+    "SELECT rank, risk_column, risk_label, correlation FROM ranked WHERE rank <= 3 ORDER BY rank"
 )
 
 FACTOR_CORRELATIONS_BY_MONTH_SQL = with_analytical(
@@ -239,7 +242,7 @@ CORRELATION_MATRIX_SQL = with_analytical(
 )
 
 SUMMARY_STATS_SQL = with_analytical(
-    """SELECT count(*) AS trips, count(*) FILTER (WHERE had_incident = 1) AS incidents,
+    """SELECT count(*) AS total_trips, count(*) FILTER (WHERE had_incident = 1) AS total_incidents,
        100.0 * count(*) FILTER (WHERE had_incident = 1) / nullif(count(*), 0) AS incident_rate_pct,
        avg(damage_cost_usd) FILTER (WHERE had_incident = 1) AS avg_damage_cost,
        coalesce(sum(damage_cost_usd) FILTER (WHERE had_incident = 1), 0) AS total_damage_cost,
@@ -257,8 +260,10 @@ ORDER BY incident_rate DESC, weather_condition"""
 INCIDENT_HEATMAP_SQL = with_analytical(
     """SELECT time_of_day, CAST(CASE time_of_day WHEN 'Morning' THEN 1 WHEN 'Afternoon' THEN 2
        WHEN 'Evening' THEN 3 ELSE 4 END AS INTEGER) AS time_order, road_type, avg(had_incident) AS incident_rate
-FROM analytical_dated
-WHERE time_of_day IN ('Morning', 'Afternoon', 'Evening', 'Night') AND road_type IS NOT NULL
+FROM (SELECT DISTINCT time_of_day FROM analytical_dated
+      WHERE time_of_day IN ('Morning', 'Afternoon', 'Evening', 'Night'))
+CROSS JOIN (SELECT DISTINCT road_type FROM analytical_dated WHERE road_type IS NOT NULL AND time_of_day IS NOT NULL)
+LEFT JOIN analytical_dated USING (time_of_day, road_type)
 GROUP BY time_of_day, road_type"""
 )
 

@@ -6,6 +6,7 @@ joins, one projection), so each report prunes the columns it does not need.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.errors import AnalysisException
@@ -40,22 +41,19 @@ def feature_matrix(analytical: DataFrame) -> DataFrame:
     return analytical.select(*RISK_COLUMNS, LABEL_COLUMN)
 
 
-def write_partitioned(df: DataFrame, path: str, dynamic: bool = False, partitions: int | None = None) -> None:
+def write_partitioned(df: DataFrame, path: str, dynamic: bool = False) -> None:
     """Write Parquet under year=YYYY/month=MM.
 
     The month folder is zero-padded. Rows without a date land in the default
     partition. `dynamic=True` replaces only the months present in `df`; otherwise
-    the whole table is replaced. Rows are range-partitioned on (year, month,
-    trip_id): each task writes one contiguous slice, a busy month is split over
-    as many tasks as its size needs, and a month's folder holds files in
+    the whole table is replaced. Rows are rebalanced by month: adaptive execution
+    merges small months and splits busy ones, so a month's folder holds files in
     proportion to its size rather than one file per task.
     """
     out = df.withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
-    ranged = out.repartitionByRange(partitions, "year", "month", "trip_id") if partitions else out.repartitionByRange(
-        "year", "month", "trip_id"
-    )
     (
-        ranged.write.mode("overwrite")
+        out.hint("rebalance", "year", "month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy("year", "month")
         .parquet(path)
@@ -93,7 +91,7 @@ def rebuild_months(spark: SparkSession, data_dir: str, months=((2023, 1), (2024,
     Other months, and the default partition of dateless rows, keep their files.
     The table is built in full first when it is not stored yet.
     """
-    root = output_dir(spark)
+    root = os.path.join(output_dir(spark), "months", hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12])
     path = os.path.join(root, ANALYTICAL_TABLE)
     if not _table_exists(spark, path):
         store_analytical_table(analytical_frame(spark, data_dir), root)
@@ -103,6 +101,11 @@ def rebuild_months(spark: SparkSession, data_dir: str, months=((2023, 1), (2024,
         wanted = c if wanted is None else wanted | c
     fresh = analytical_frame(spark, data_dir).where(wanted)
     write_partitioned(fresh, path, dynamic=True)
+    held = {(r["year"], r["month"]) for r in fresh.select("year", "month").distinct().collect()}
+    none = fresh.drop("year", "month").where("false")
+    for year, month in sorted({(int(y), int(m)) for y, m in months} - held):
+        # a dynamic overwrite never touches a month without rows, so it is replaced by an empty one
+        none.write.mode("overwrite").parquet(os.path.join(path, f"year={year}", f"month={month:02d}"))
     return read_partitioned(spark, path).where(wanted)
 
 
@@ -128,8 +131,8 @@ def join_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each enriched trip row with its twelve risk scores (trip_id and label kept for reference)."""
-    return analytical_frame(spark, data_dir).select("trip_id", LABEL_COLUMN, *RISK_COLUMNS)
+    """Each enriched trip row with its twelve risk scores."""
+    return analytical_frame(spark, data_dir).select("trip_id", *RISK_COLUMNS)
 
 
 def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +216,7 @@ RISK_FACTOR_SUMMARY_SQL = with_analytical(
 
 JOIN_SOURCES_SQL = "WITH " + ANALYTICAL_CTE.strip() + "\nSELECT * FROM joined"
 
-TRIP_RISK_SCORES_SQL = with_analytical("SELECT trip_id, had_incident, " + ", ".join(RISK_COLUMNS) + " FROM analytical_dated")
+TRIP_RISK_SCORES_SQL = with_analytical("SELECT trip_id, " + ", ".join(RISK_COLUMNS) + " FROM analytical_dated")
 
 REBUILD_MONTHS_SQL = with_analytical(
     "SELECT " + ", ".join(ANALYTICAL_COLUMNS) + " FROM analytical_dated"

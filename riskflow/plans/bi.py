@@ -23,8 +23,8 @@ INCIDENT_DETAIL_COLUMNS = [
 
 
 def _rate_pct(incidents: str, trips: str) -> F.Column:
-    # ratio first, then percent, then two decimals half-to-even
-    return round_half_even(F.try_divide(F.col(incidents).cast("double"), F.col(trips).cast("double")) * 100.0, 2)
+    # one division of whole numbers, so that a tie such as 14.375 stays a tie
+    return round_half_even(F.try_divide(F.col(incidents) * 100.0, F.col(trips).cast("double")), 2)
 
 
 def weather_summary_of(analytical: DataFrame) -> DataFrame:
@@ -86,12 +86,12 @@ def kpi_summary_of(analytical: DataFrame) -> DataFrame:
     agg = analytical.agg(
         F.count(F.lit(1)).cast("double").alias("k1"),
         F.count_if(inc).cast("double").alias("k2"),
-        round_half_even(F.try_divide(F.count_if(inc).cast("double"), F.count(F.lit(1)).cast("double")) * 100.0, 2).alias("k3"),
+        round_half_even(F.try_divide(F.count_if(inc) * 100.0, F.count(F.lit(1)).cast("double")), 2).alias("k3"),
         round_half_even(F.coalesce(F.sum(damage), F.lit(0.0)), 0).alias("k4"),
         round_half_even(F.avg(damage), 0).alias("k5"),
         F.count_if(inc & F.col("injury_reported")).cast("double").alias("k6"),
         F.count_if(inc & (F.col("severity") == "High")).cast("double").alias("k7"),
-        round_half_even(F.avg(F.col("speed_violation").cast("double")) * 100.0, 2).alias("k8"),
+        round_half_even(F.try_divide(F.count_if("speed_violation") * 100.0, F.count("speed_violation").cast("double")), 2).alias("k8"),
     )
     rows = [
         F.struct(
@@ -131,7 +131,6 @@ CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
@@ -207,14 +206,14 @@ def export_bi_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 WEATHER_SUMMARY_SQL = with_analytical(
     """SELECT weather_condition, count(trip_id) AS total_trips, sum(had_incident) AS total_incidents,
        coalesce(round_even(avg(damage_cost_usd), 2), 0) AS avg_damage_cost,
-       round_even(sum(had_incident) / count(trip_id) * 100, 2) AS incident_rate_pct
+       round_even(sum(had_incident) * 100.0::DOUBLE / count(trip_id), 2) AS incident_rate_pct
 FROM analytical_dated WHERE weather_condition IS NOT NULL GROUP BY weather_condition
 ORDER BY incident_rate_pct DESC, weather_condition"""
 )
 
 TIME_ROAD_SUMMARY_SQL = with_analytical(
     """SELECT time_of_day, road_type, count(trip_id) AS total_trips, sum(had_incident) AS total_incidents,
-       round_even(sum(had_incident) / count(trip_id) * 100, 2) AS incident_rate_pct
+       round_even(sum(had_incident) * 100.0::DOUBLE / count(trip_id), 2) AS incident_rate_pct
 FROM analytical_dated WHERE time_of_day IS NOT NULL AND road_type IS NOT NULL GROUP BY time_of_day, road_type
 ORDER BY incident_rate_pct DESC, time_of_day, road_type"""
 )
@@ -230,17 +229,17 @@ KPI_SUMMARY_SQL = with_analytical(
          avg(damage_cost_usd) FILTER (WHERE had_incident = 1) AS avg_dmg,
          count(*) FILTER (WHERE had_incident = 1 AND injury_reported) AS inj,
          count(*) FILTER (WHERE had_incident = 1 AND severity = 'High') AS high,
-         avg(CAST(speed_violation AS DOUBLE)) AS speed
+         count(*) FILTER (WHERE speed_violation) * 100.0::DOUBLE / nullif(count(speed_violation), 0) AS speed
   FROM analytical_dated
 )
 SELECT * FROM (
   SELECT 1 AS position, 'Total Trips' AS metric, CAST(n AS DOUBLE) AS value, 'number' AS format FROM k
   UNION ALL SELECT 2, 'Total Incidents', CAST(inc AS DOUBLE), 'number' FROM k
-  UNION ALL SELECT 3, 'Overall Incident Rate', round_even(CAST(inc AS DOUBLE) / nullif(n, 0) * 100, 2), 'percent' FROM k
+  UNION ALL SELECT 3, 'Overall Incident Rate', round_even(inc * 100.0::DOUBLE / nullif(n, 0), 2), 'percent' FROM k
   UNION ALL SELECT 4, 'Total Damage Cost (USD)', round_even(coalesce(dmg, 0), 0), 'currency' FROM k
   UNION ALL SELECT 5, 'Avg Damage Cost (USD)', round_even(avg_dmg, 0), 'currency' FROM k
   UNION ALL SELECT 6, 'Injury Reported', CAST(inj AS DOUBLE), 'number' FROM k
   UNION ALL SELECT 7, 'High Severity Incidents', CAST(high AS DOUBLE), 'number' FROM k
-  UNION ALL SELECT 8, 'Speed Violation Rate', round_even(speed * 100, 2), 'percent' FROM k
+  UNION ALL SELECT 8, 'Speed Violation Rate', round_even(speed, 2), 'percent' FROM k
 ) ORDER BY position"""
 )

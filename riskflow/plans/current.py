@@ -55,10 +55,15 @@ def current_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return os.path.join(output_dir(spark), "current", feed, name)
 
 
-def upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the trip deliveries into the current-state trip table; rerunning changes nothing."""
+def upsert_trips(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01 00:00:00+00:00") -> DataFrame:
+    """Keep a current-state trip table: start from the rows received before `cutoff`, then merge the later ones.
+
+    Merging a batch again, or batches in another order, changes nothing.
+    """
     path = current_table_path(spark, data_dir, "trips")
-    return upsert_table(spark, read_table(spark, data_dir, "trips"), path, "trip_id", "received_at")
+    trips, early = read_table(spark, data_dir, "trips"), F.col("received_at") < F.lit(cutoff).cast("timestamp")
+    dedupe_trips_of(trips.where(early)).write.mode("overwrite").parquet(path)
+    return upsert_table(spark, trips.where(~early), path, "trip_id", "received_at")
 
 
 def upsert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

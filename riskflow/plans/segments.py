@@ -51,22 +51,21 @@ def driver_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vehicle: rows, distinct trips, incident rows and rate, mean maintenance risk, cargo non-compliance."""
+    """Per vehicle: rows, incidents and their rate, mean maintenance risk, overloaded rows and incident damage."""
     return (
         analytical_frame(spark, data_dir)
         .where(F.col("vehicle_id").isNotNull())
         .groupBy("vehicle_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("trip_id").alias("trips"),
             F.count_if(_inc()).alias("incidents"),
-            F.avg("risk_maintenance").alias("avg_maintenance_risk"),
-            F.avg((~F.col("cargo_weight_compliance")).cast("double")).alias("cargo_noncompliance_rate"),
+            F.avg("risk_maintenance").alias("avg_risk_maintenance"),
+            F.count_if(F.col("risk_cargo") == 8).alias("noncompliant_rows"),
+            F.coalesce(F.sum(F.when(_inc(), F.col("damage_cost_usd"))), F.lit(0.0)).alias("total_damage"),
         )
         .select(
-            "vehicle_id", "rows", "trips", "incidents",
-            (F.col("incidents") / F.col("rows")).alias("incident_rate"),
-            "avg_maintenance_risk", "cargo_noncompliance_rate",
+            "vehicle_id", "rows", "incidents", (F.col("incidents") / F.col("rows")).alias("incident_rate"),
+            "avg_risk_maintenance", "noncompliant_rows", "total_damage",
         )
     )
 
@@ -211,20 +210,21 @@ def composite_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return composite_of(analytical, factor_weights(analytical))
 
 
-def top_risky_trips(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def top_risky_trips(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k trips with the highest composite risk (a trip's highest over its rows), ties by trip_id."""
     scored = composite_risk_score(spark, data_dir)
-    per_trip = scored.groupBy("trip_id").agg(F.max("composite").alias("composite"), F.max(LABEL_COLUMN).alias(LABEL_COLUMN))
-    top = per_trip.where(F.col("composite").isNotNull()).orderBy(F.desc("composite"), F.asc("trip_id")).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("composite"), F.asc("trip_id"))).cast("int"))
+    per_trip = scored.groupBy("trip_id").agg(F.max("composite").alias("score"), F.sum(F.col(LABEL_COLUMN).cast("bigint")).alias("incidents"))
+    best = [F.desc("score"), F.asc("trip_id")]
+    top = per_trip.where(F.col("score").isNotNull()).orderBy(*best).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*best)).cast("int").alias("rank"), "trip_id", "score", "incidents")
 
 
 def top_risky_drivers(spark: SparkSession, data_dir: str, k: int = 20, min_rows: int = 30) -> DataFrame:
     """The k drivers with the highest incident rate among drivers with at least `min_rows` rows."""
     prof = driver_risk_profile_of(analytical_frame(spark, data_dir)).where(F.col("rows") >= min_rows)
-    top = prof.orderBy(F.desc("incident_rate"), F.asc("driver_id")).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(F.desc("incident_rate"), F.asc("driver_id"))).cast("int").alias("rank"),
+    worst = [F.desc("incident_rate"), F.desc("rows"), F.asc("driver_id")]
+    return prof.orderBy(*worst).limit(k).select(
+        F.row_number().over(Window.orderBy(*worst)).cast("int").alias("rank"),
         "driver_id", "rows", "incidents", "incident_rate",
     )
 
@@ -350,21 +350,22 @@ FROM per_driver"""
 
 
 VEHICLE_RISK_PROFILE_SQL = with_analytical(
-    """SELECT vehicle_id, count(*) AS rows, count(DISTINCT trip_id) AS trips,
+    """SELECT vehicle_id, count(*) AS rows,
        count(*) FILTER (WHERE had_incident = 1) AS incidents,
        count(*) FILTER (WHERE had_incident = 1) / count(*) AS incident_rate,
-       avg(risk_maintenance) AS avg_maintenance_risk,
-       avg(CAST(NOT cargo_weight_compliance AS DOUBLE)) AS cargo_noncompliance_rate
+       avg(risk_maintenance) AS avg_risk_maintenance,
+       count(*) FILTER (WHERE risk_cargo = 8) AS noncompliant_rows,
+       coalesce(sum(damage_cost_usd) FILTER (WHERE had_incident = 1), 0) AS total_damage
 FROM analytical_dated WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id"""
 )
 
 TOP_RISKY_DRIVERS_SQL = with_analytical(
-    """SELECT CAST(row_number() OVER (ORDER BY incident_rate DESC, driver_id) AS INTEGER) AS rank,
+    """SELECT CAST(row_number() OVER (ORDER BY incident_rate DESC, rows DESC, driver_id) AS INTEGER) AS rank,
        driver_id, rows, incidents, incident_rate
 FROM (SELECT driver_id, count(*) AS rows, count(*) FILTER (WHERE had_incident = 1) AS incidents,
              count(*) FILTER (WHERE had_incident = 1) / count(*) AS incident_rate
       FROM analytical_dated WHERE driver_id IS NOT NULL GROUP BY driver_id HAVING count(*) >= 30)
-ORDER BY incident_rate DESC, driver_id LIMIT 20"""
+ORDER BY incident_rate DESC, rows DESC, driver_id LIMIT 20"""
 )
 
 DRIVER_RATE_SHRINKAGE_SQL = with_analytical(
@@ -409,8 +410,8 @@ scored AS (
   SELECT trip_id, had_incident, CASE WHEN ({_DEN}) > 0 THEN ({_NUM}) / ({_DEN}) END AS composite
   FROM analytical_dated, w
 ), per_trip AS (
-  SELECT trip_id, max(composite) AS composite, max(had_incident) AS had_incident FROM scored GROUP BY trip_id
+  SELECT trip_id, max(composite) AS score, CAST(sum(had_incident) AS BIGINT) AS incidents FROM scored GROUP BY trip_id
 )
-SELECT trip_id, composite, had_incident, CAST(row_number() OVER (ORDER BY composite DESC, trip_id) AS INTEGER) AS rank
-FROM per_trip WHERE composite IS NOT NULL ORDER BY composite DESC, trip_id LIMIT 20"""
+SELECT CAST(row_number() OVER (ORDER BY score DESC, trip_id) AS INTEGER) AS rank, trip_id, score, incidents
+FROM per_trip WHERE score IS NOT NULL ORDER BY score DESC, trip_id LIMIT 100"""
 )
