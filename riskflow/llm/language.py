@@ -47,7 +47,7 @@ def fit_languages(training: DataFrame, per_language: int, centroids: int) -> tup
     """From (id, text, lang) rows: each centroid's language, the centroids, the trigrams' weights, and each centroid's reach.
 
     About `per_language` random documents of every language are used. A centroid's reach is
-    the cosine that 99 % of its own training texts exceed.
+    the cosine three standard deviations below the mean of its own training texts.
     """
     sizes = {r["lang"]: r["count"] for r in training.groupBy("lang").count().collect()}
     if not sizes:
@@ -72,7 +72,8 @@ def fit_languages(training: DataFrame, per_language: int, centroids: int) -> tup
         near = own @ found.T
         names += [lang] * len(found)
         centres.append(found)
-        reach += [float(np.quantile(near[near.argmax(axis=1) == c, c], 0.01)) if (near.argmax(axis=1) == c).any() else 1.0 for c in range(len(found))]
+        members = [near[near.argmax(axis=1) == c, c] for c in range(len(found))]
+        reach += [float(m.mean() - 3 * m.std()) if len(m) else 1.0 for m in members]
     return names, np.vstack(centres), idf, np.array(reach)
 
 
