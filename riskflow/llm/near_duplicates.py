@@ -44,7 +44,7 @@ def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts:
         owner[register[won]] = np.broadcast_to(element[:, None], won.shape)[won]
         going = arrival[:, -1] < first.reshape(texts, -1).max(axis=1)[text]
         text, element, weight, time = text[going], element[going], weight[going], arrival[going, -1]
-        done, burst = done + burst, min(2 * burst, 64)
+        done, burst = done + burst, min(2 * burst, 64, max(1, (1 << 19) // max(1, len(element))))  # a few MB at once
     return owner.reshape(texts, REGISTERS)
 
 
