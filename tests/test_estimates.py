@@ -64,10 +64,9 @@ def test_heavy_drivers(spark, sf_dir, duck):
 def test_stratified_sample_exact_sizes(spark, sf_dir, monkeypatch):
     units = dedupe_trips_of(spark.read.parquet(f"{sf_dir}/trips.parquet")).select("trip_id", "time_of_day")
     sizes = {r["time_of_day"]: r["n"] for r in units.groupBy("time_of_day").agg(F.count("*").alias("n")).collect()}
-    for limit, min_rows in ((sampling_ops.EXACT_RANK_LIMIT, sampling_ops.MIN_BAND_ROWS), (0, 30)):
-        # a zero limit and a small row margin send the strata of 3,000+ units through the quantile-band path
-        monkeypatch.setattr(sampling_ops, "EXACT_RANK_LIMIT", limit)
-        monkeypatch.setattr(sampling_ops, "MIN_BAND_ROWS", min_rows)
+    for bits in (sampling_ops.PREFIX_BITS, 3):
+        # few prefixes put many units into the one that is ranked
+        monkeypatch.setattr(sampling_ops, "PREFIX_BITS", bits)
         a = sampling_ops.stratified_sample(units, "trip_id", "time_of_day", 0.1, 42).toPandas()
         b = sampling_ops.stratified_sample(units, "trip_id", "time_of_day", 0.1, 42).toPandas()
         assert a["trip_id"].is_unique
@@ -126,7 +125,7 @@ def test_shrinkage_matches_pandas(spark, sf_dir, analytical_pdf):
 
 def test_top_risky_drivers(spark, sf_dir, analytical_pdf):
     g = analytical_pdf.dropna(subset=["driver_id"]).groupby("driver_id")["had_incident"].agg(["count", "mean"])
-    g = g[g["count"] >= 30].reset_index().sort_values(["mean", "driver_id"], ascending=[False, True]).head(20)
+    g = g[g["count"] >= 30].reset_index().sort_values(["mean", "count", "driver_id"], ascending=[False, False, True]).head(20)
     got = segments.top_risky_drivers(spark, sf_dir).orderBy("rank").collect()
     assert [r["driver_id"] for r in got] == list(g["driver_id"])
 

@@ -131,9 +131,9 @@ def test_heatmap_matrix(tables):
     wide = rate_pivot(analytical_rows(tables), "time_of_day", "road_type", "had_incident", ["Morning", "Afternoon", "Evening", "Night"])
     rows = [r.asDict() for r in wide.collect()]
     assert [r["time_of_day"] for r in rows] == ["Morning", "Afternoon", "Evening", "Night"]
-    assert list(rows[0])[1:] == ["Gravel", "Highway", "Mountain", "Urban"]
-    evening = rows[2]
-    assert evening["Highway"] == 0.0 and evening["Urban"] is None
+    assert {road for r in rows for road in r["rates"]} == {"Gravel", "Highway", "Mountain", "Urban"}
+    evening = rows[2]["rates"]
+    assert evening["Highway"] == 0.0 and "Urban" not in evening
 
 
 def test_query_to_csv_and_views(spark, tables, tmp_path):

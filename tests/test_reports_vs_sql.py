@@ -33,7 +33,4 @@ def test_heatmap_matrix_matches_long_form(spark, sf_dir):
     long = {(r["time_of_day"], r["road_type"]): r["incident_rate"] for r in analysis.incident_heatmap(spark, sf_dir).collect()}
     wide = analysis.incident_heatmap_wide(spark, sf_dir).collect()
     assert [r["time_of_day"] for r in wide] == [t for t in ["Morning", "Afternoon", "Evening", "Night"] if any(k[0] == t for k in long)]
-    for r in wide:
-        for road, rate in r.asDict().items():
-            if road != "time_of_day":
-                assert rate == long.get((r["time_of_day"], road))
+    assert {(r["time_of_day"], road): rate for r in wide for road, rate in r["rates"].items()} == {k: v for k, v in long.items() if v is not None}
