@@ -119,7 +119,13 @@ def sieve(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.select("id", "text", slot.alias("slot")).mapInArrow(pick, rows.select("id", "text").schema)
 
 
-def candidates(signed: DataFrame, kind: str, least: float, close: float) -> DataFrame:
+def compare(met: DataFrame, marks: DataFrame, kind: str) -> DataFrame:
+    """The (a, b) pairs of `met` with the share of registers in which their signatures agree."""
+    both = met.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
+    return stage(both.select("a", "b", "marks_a", "marks_b").mapInArrow(estimate, f"a {kind}, b {kind}, alike double"), "pairs")
+
+
+def central_pairs(buckets: DataFrame, marks: DataFrame, kind: str, least: float, close: float) -> DataFrame:
     """Pairs of texts that share a band and whose signatures agree in at least `least` of their registers.
 
     A bucket's texts are compared with its most central one, the text that meets most others in
@@ -127,20 +133,13 @@ def candidates(signed: DataFrame, kind: str, least: float, close: float) -> Data
     the next 2, 4, 8 ... central ones, until no bucket has two texts left. Groups of thousands of copies
     thus cost one pair per text, while no bucket is cut off.
     """
-    keys = signed.select("id", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    keys = stage(keys.join(shared, "key"), "bands")
-    centre = stage(keys.groupBy("id").agg(F.sum("size").alias("centre")), "centres")
-    left = stage(keys.drop("size").join(centre, "id"), "buckets")
-    marks = stage(signed.select("id", "marks").join(centre, "id", "left_semi"), "marks")
-    found, pivots = None, 1
+    left, found, pivots = buckets, None, 1
     while True:
         first = Window.partitionBy("key").orderBy(F.desc("centre"), "id")
         top = left.withColumn("place", F.row_number().over(first)).where(F.col("place") <= pivots).select("key", F.col("id").alias("b"), F.col("centre").alias("above"))
         ahead = (F.col("above") > F.col("centre")) | ((F.col("above") == F.col("centre")) & (F.col("b") < F.col("a")))
         met = left.withColumnRenamed("id", "a").join(top, "key").where(ahead).select("a", "b").distinct()
-        both = met.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
-        compared = stage(both.select("a", "b", "marks_a", "marks_b").mapInArrow(estimate, f"a {kind}, b {kind}, alike double"), "pairs")
+        compared = compare(met, marks, kind)
         near = compared.where(F.col("alike") >= least).select("a", "b")
         found = near if found is None else found.union(near)
         done = left.withColumnRenamed("id", "a").join(top, "key").join(compared.where(F.col("alike") >= close), ["a", "b"]).select("key", F.col("a").alias("id"))
@@ -152,13 +151,30 @@ def candidates(signed: DataFrame, kind: str, least: float, close: float) -> Data
         pivots *= 2
 
 
+def crossing_pairs(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of texts that share a band but not a class, given the (node, component) found so far.
+
+    Only texts outside their bucket's largest class are paired, with all texts of other classes
+    there; a bucket within one class, however large, gives none.
+    """
+    named = buckets.join(classes, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("class"))
+    sizes = named.groupBy("key", "class").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("key").agg(F.max_by("class", F.struct("size", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
+    rows = stage(named.join(mixed.drop("classes"), "key"), "mixed-buckets")
+    outside = rows.where("class != main").select("key", F.col("id").alias("a"), F.col("class").alias("class_a"))
+    once = (F.col("class") != F.col("class_a")) & ((F.col("class") == F.col("main")) | (F.col("a") < F.col("id")))
+    return outside.join(rows, "key").where(once).select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Each document's class of near duplicates: id, class_id, links and copies.
 
     Documents whose weighted shingles of `width` words have a probability Jaccard similarity of
     at least `similarity` are linked, and linked documents share a class, named by its smallest
-    id. `links` counts the verified links of the document's text, `copies` the documents with
-    exactly its text. Equal texts are collapsed before anything else.
+    id. Texts are first compared with the central ones of each bucket; then those that share a
+    bucket but no class are compared with each other, so that no class stays split. `links` counts
+    the verified links of the document's text, `copies` the documents with exactly its text.
+    Equal texts are collapsed before anything else.
 
     A null text, or one without any word, is alone in its class. A repeated row comes back as often
     as it is there; an empty table gives no rows. Other columns are ignored.
@@ -169,13 +185,28 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     equal = signed.groupBy("copy").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     distinct = stage(signed.join(equal, (signed["copy"] == equal["copy"]) & (signed["id"] == equal["first"])).select("id", "marks", "bands").dropDuplicates(["id"]), "distinct")
 
-    pairs = stage(candidates(distinct, kind, similarity - 0.1, similarity + 0.02), "candidates")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = stage(sieve(read, wanted).join(wanted, "id").dropDuplicates(["id"]), "candidate-texts")
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
-    links = stage(both.mapInArrow(lambda b: verify(b, width), f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= similarity), "links")
-
+    keys = distinct.select("id", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    keys = stage(keys.join(shared, "key"), "bands")
+    centre = stage(keys.groupBy("id").agg(F.sum("size").alias("centre")), "centres")
+    buckets = stage(keys.drop("size").join(centre, "id"), "buckets")
+    marks = stage(distinct.select("id", "marks").join(centre, "id", "left_semi"), "marks")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        texts = stage(sieve(read, wanted).join(wanted, "id").dropDuplicates(["id"]), "candidate-texts")
+        both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+        return stage(both.mapInArrow(lambda b: verify(b, width), f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= similarity), "links")
+
+    least = similarity - 0.1
+    pairs = stage(central_pairs(buckets, marks, kind, least, similarity + 0.02).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "candidates")
+    links = verified(pairs)
     classes = connected_components(links.select("a", "b"))
+    crossing = compare(crossing_pairs(buckets, classes), marks, kind).where(F.col("alike") >= least).select("a", "b")
+    crossing = stage(crossing.join(pairs, ["a", "b"], "left_anti"), "candidates")
+    if not crossing.isEmpty():
+        links = links.union(verified(crossing))
+        classes = connected_components(links.select("a", "b"))
     degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("links"))
     groups = equal.join(classes.join(degrees, "node"), F.col("first") == F.col("node"), "left")
     groups = groups.select("copy", F.coalesce("component", "first").alias("class"), F.coalesce("links", F.lit(0)).alias("links"), "copies")

@@ -167,6 +167,13 @@ def test_near_duplicates_equal_brute_force(spark, documents):
     assert len(got) == docs.count() and {r["doc_id"]: r["class_id"] for r in got} == {i: root(i) for i in texts}
 
 
+def test_texts_of_one_bucket_but_two_classes_are_compared(spark):
+    buckets = spark.createDataFrame([(k, i) for k, ids in {1: [1, 2, 3, 4, 5], 2: [1, 2, 3], 3: [6, 7], 4: [4, 5]}.items() for i in ids], "key long, id long")
+    classes = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4), (8, 4)], "node long, component long")
+    pairs = [tuple(r) for r in near_duplicates.crossing_pairs(buckets, classes).collect()]
+    assert sorted(pairs) == [(1, 4), (1, 5), (2, 4), (2, 5), (3, 4), (3, 5), (4, 5), (6, 7)]
+
+
 def test_passages_are_found_with_edits_and_in_part(spark, documents):
     item, short = prose(900, 40), prose(901, 6)
     benchmark = spark.createDataFrame([(1, item), (2, short), (3, None), (4, "tiny")], "item_id long, text string")
