@@ -125,30 +125,15 @@ def compare(met: DataFrame, marks: DataFrame, kind: str) -> DataFrame:
     return stage(both.select("a", "b", "marks_a", "marks_b").mapInArrow(estimate, f"a {kind}, b {kind}, alike double"), "pairs")
 
 
-def central_pairs(buckets: DataFrame, marks: DataFrame, kind: str, least: float, close: float) -> DataFrame:
-    """Pairs of texts that share a band and whose signatures agree in at least `least` of their registers.
+def central_pairs(buckets: DataFrame, central: int = 8) -> DataFrame:
+    """Pairs of every text with the `central` most central ones of its buckets (key, id, centre).
 
-    A bucket's texts are compared with its most central one, the text that meets most others in
-    all its buckets. Texts linked to it (`close`) are done; those left are compared with
-    the next 2, 4, 8 ... central ones, until no bucket has two texts left. Groups of thousands of copies
-    thus cost one pair per text, while no bucket is cut off.
+    A text is the more central, the more others it meets in all its buckets. Groups of thousands
+    of copies thus cost a few pairs per text; what they leave open, `crossing_pairs` compares.
     """
-    left, found, pivots = buckets, None, 1
-    while True:
-        first = Window.partitionBy("key").orderBy(F.desc("centre"), "id")
-        top = left.withColumn("place", F.row_number().over(first)).where(F.col("place") <= pivots).select("key", F.col("id").alias("b"), F.col("centre").alias("above"))
-        ahead = (F.col("above") > F.col("centre")) | ((F.col("above") == F.col("centre")) & (F.col("b") < F.col("a")))
-        met = left.withColumnRenamed("id", "a").join(top, "key").where(ahead).select("a", "b").distinct()
-        compared = compare(met, marks, kind)
-        near = compared.where(F.col("alike") >= least).select("a", "b")
-        found = near if found is None else found.union(near)
-        done = left.withColumnRenamed("id", "a").join(top, "key").join(compared.where(F.col("alike") >= close), ["a", "b"]).select("key", F.col("a").alias("id"))
-        rest = left.join(done.union(top.select("key", "b")).distinct(), ["key", "id"], "left_anti")
-        several = rest.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-        left = stage(rest.join(several, "key"), "buckets")
-        if left.isEmpty():
-            return found.distinct()
-        pivots *= 2
+    first = Window.partitionBy("key").orderBy(F.desc("centre"), "id")
+    top = buckets.withColumn("place", F.row_number().over(first)).where(F.col("place") <= central).select("key", F.col("id").alias("b"))
+    return buckets.join(top, "key").where("id != b").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
 
 
 def crossing_pairs(buckets: DataFrame, classes: DataFrame) -> DataFrame:
@@ -199,7 +184,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         return stage(both.mapInArrow(lambda b: verify(b, width), f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= similarity), "links")
 
     least = similarity - 0.1
-    pairs = stage(central_pairs(buckets, marks, kind, least, similarity + 0.02).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), "candidates")
+    pairs = stage(compare(central_pairs(buckets), marks, kind).where(F.col("alike") >= least).select("a", "b"), "candidates")
     links = verified(pairs)
     classes = connected_components(links.select("a", "b"))
     crossing = compare(crossing_pairs(buckets, classes), marks, kind).where(F.col("alike") >= least).select("a", "b")
