@@ -18,9 +18,3 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     others = [c for c in df.columns if c not in (key, order_col)]
     best = df.groupBy(key).agg(F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best"))
     return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns])
-
-
-def merge_latest(current: DataFrame | None, updates: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Upsert `updates` into `current`: per key the newest row wins; re-merging is a no-op."""
-    combined = updates if current is None else current.unionByName(updates)
-    return latest_per_key(combined, key, order_col)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions.expressions import MICROS_PER_DAY, days_after_date, strict_date
-from riskflow.operators.current import latest_per_key, merge_latest
-from riskflow.session import checkpoint_dir, output_dir
+from riskflow.operators.current import latest_per_key
+from riskflow.session import output_dir
 from riskflow.sources.tables import read_sources, read_table
 
 LATE_AFTER_DAYS = 7
@@ -31,22 +31,20 @@ def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_table(spark: SparkSession, updates: DataFrame, path: str, key: str, order_col: str) -> DataFrame:
-    """Merge `updates` into the Parquet table at `path` (created when absent) and return it.
+    """Merge `updates` into the Parquet table at `path` (created when absent) and return its current rows.
 
-    The merged rows are checkpointed to the shared checkpoint folder before the
-    table is replaced, so the write never reads the files it overwrites.
+    Only rows newer than what the table holds for their key are appended, so a small batch
+    writes little, a repeated one nothing, and a crash leaves the stored rows as they were.
+    The files thus keep earlier rows too; the current ones are the latest per key.
     """
+    fresh = latest_per_key(updates, key, order_col)
     try:
-        current = spark.read.parquet(path)
-        current.schema
+        known = spark.read.parquet(path).select(F.col(key).alias("_key"), F.col(order_col).alias("_at"))
+        fresh = fresh.join(known, F.col(key).eqNullSafe(F.col("_key")) & (F.col(order_col) <= F.col("_at")), "left_anti")
     except AnalysisException:
-        current = None
-    merged = merge_latest(current, updates.select(*updates.columns), key, order_col)
-    if current is not None:
-        checkpoint_dir(spark)
-        merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        pass  # no table yet
+    fresh.write.mode("append").parquet(path)
+    return latest_per_key(spark.read.parquet(path), key, order_col)
 
 
 def current_table_path(spark: SparkSession, data_dir: str, name: str) -> str:

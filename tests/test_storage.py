@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskflow.plans import analytical, bi, ingest, pipeline, quality
 from riskflow.plans.analytical import ANALYTICAL_TABLE, analytical_frame
+from riskflow.plans.current import upsert_table
 from riskflow.schemas import ANALYTICAL_COLUMNS
 from riskflow.session import output_dir
 from riskflow.sources.tables import read_table
@@ -105,3 +106,15 @@ def test_fail_fast_fails_the_validate_stage(spark, tmp_path):
     small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     results = pipeline.run_stages(spark, read_table(spark, small, "landing_csv"), str(tmp_path), fail_fast=True)
     assert [s for _, s, _, _ in results] == ["DONE", "FAILED", "NOT_RUN", "NOT_RUN", "NOT_RUN"]
+
+
+def test_upsert_appends_only_newer_rows(spark, tmp_path):
+    path = str(tmp_path / "current")
+    batch = lambda *rows: spark.createDataFrame(rows, "k long, at long, v string")
+    result = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
+    upsert_table(spark, batch((1, 1, "a"), (1, 2, "b"), (2, 5, "c"), (None, 1, "n")), path, "k", "at")
+    got = upsert_table(spark, batch((1, 3, "d"), (2, 4, "old"), (None, 1, "n")), path, "k", "at")
+    assert result(got) == [(1, 3, "d"), (2, 5, "c"), (None, 1, "n")]
+    stored = spark.read.parquet(path).count()
+    again = upsert_table(spark, batch((1, 1, "a"), (1, 3, "d")), path, "k", "at")
+    assert stored == 4 == spark.read.parquet(path).count() and result(again) == result(got)
