@@ -164,13 +164,8 @@ def incident_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def factor_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incident rate by integer band (0–10, NULL its own band) of each risk score.
-
-    Each row contributes one (factor, band) pair per factor; partial aggregation
-    right after the expansion keeps at most 12 × 12 groups per task.
-    """
-    df = analytical_frame(spark, data_dir)
+def factor_bands(analytical: DataFrame, *keep: str) -> DataFrame:
+    """One row per analytical row and risk score: the `keep` columns, `risk_column` and `band` (0–10, or NULL)."""
     pairs = F.array(
         *[
             F.struct(
@@ -180,8 +175,17 @@ def factor_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             for c in RISK_COLUMNS
         ]
     )
-    exploded = df.select(F.col(LABEL_COLUMN), F.inline(pairs))
-    return rate_by(exploded, ["risk_column", "band"], keep_null_keys=True).select(
+    return analytical.select(*keep, F.inline(pairs))
+
+
+def factor_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rate by integer band (0–10, NULL its own band) of each risk score.
+
+    Each row contributes one (factor, band) pair per factor; partial aggregation
+    right after the expansion keeps at most 12 × 12 groups per task.
+    """
+    bands = factor_bands(analytical_frame(spark, data_dir), LABEL_COLUMN)
+    return rate_by(bands, ["risk_column", "band"], keep_null_keys=True).select(
         "risk_column", "band", "rows", "incidents", "incident_rate"
     )
 
@@ -415,3 +419,18 @@ scored AS (
 SELECT CAST(row_number() OVER (ORDER BY score DESC, trip_id) AS INTEGER) AS rank, trip_id, score, incidents
 FROM per_trip WHERE score IS NOT NULL ORDER BY score DESC, trip_id LIMIT 100"""
 )
+
+RISK_SCORE_BACKTEST_SQL = with_analytical(
+    f""", w AS (SELECT\n{_WEIGHTS}\nFROM analytical_dated WHERE trip_date < DATE '2024-01-01'),
+scored AS (
+  SELECT had_incident, round_even(CASE WHEN ({_DEN}) > 0 THEN ({_NUM}) / ({_DEN}) END, 6) AS composite
+  FROM analytical_dated, w WHERE trip_date >= DATE '2024-01-01'
+), placed AS (
+  SELECT had_incident, 10 * (rank() OVER (ORDER BY composite DESC) - 1) // count(*) OVER () + 1 AS decile
+  FROM scored WHERE composite IS NOT NULL
+), deciles AS (SELECT CAST(decile AS INTEGER) AS decile, count(*) AS rows, sum(had_incident) AS incidents FROM placed GROUP BY decile)
+SELECT decile, rows, incidents, incidents / rows AS incident_rate,
+       (incidents / rows) / nullif(sum(incidents) OVER () / sum(rows) OVER (), 0) AS lift,
+       sum(incidents) OVER (ORDER BY decile) / nullif(sum(incidents) OVER (), 0) AS captured
+FROM deciles"""
+)

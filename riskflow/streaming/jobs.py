@@ -248,6 +248,37 @@ def stream_severity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "totals")).drop("batch_id")
 
 
+# --- alerts on severe incidents -------------------------------------------------------------
+
+
+def raise_alerts(batch: DataFrame, batch_id: int, trips: DataFrame, root: str) -> None:
+    """Append one alert for each incident whose first severe report is in this micro-batch.
+
+    An incident that an earlier batch raised is left out, and a batch that is run again
+    replaces its own alerts, so restarts neither lose nor repeat any.
+    """
+    severe = batch.where("severity = 'High' or injury_reported")
+    first = severe.groupBy("incident_id").agg(F.min_by(F.struct("trip_id", "incident_type", "severity", "injury_reported"), "reported_at").alias("_report"), F.min("reported_at").alias("alerted_at"))
+    raised = _try_read(batch.sparkSession, root)
+    if raised is not None:
+        first = first.join(raised.where(F.col("batch_id") < batch_id).select("incident_id"), "incident_id", "left_anti")
+    new = first.select("incident_id", "alerted_at", "_report.*")
+    # only the trips concerned are reduced to their current row
+    concerned = trips.join(new.select("trip_id"), "trip_id", "left_semi")
+    current = latest_per_key(concerned, "trip_id", "received_at").select("trip_id", "driver_id", "vehicle_id")
+    alerts = new.join(current, "trip_id", "left").select(*new.columns, "driver_id", "vehicle_id", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(root)
+
+
+def stream_severe_incident_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per incident, as soon as a report rates it high or names an injury."""
+    out, ck = job_dirs(spark, "severe_incident_alerts", data_dir)
+    trips = read_table(spark, data_dir, "trips")
+    writer = feed(spark, data_dir, "incidents").writeStream.foreachBatch(lambda b, i: raise_alerts(b, i, trips, out))
+    run_to_completion(writer, ck)
+    return spark.read.parquet(out).drop("batch_id")
+
+
 # --- landing files ingested exactly once ---------------------------------------------------
 
 
@@ -303,3 +334,11 @@ SELECT severity, count(*) AS incidents, coalesce(sum(damage_cost_usd), 0) AS tot
 FROM (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY reported_at DESC) AS rn FROM incidents)
 WHERE rn = 1 GROUP BY severity
 """
+
+STREAM_SEVERE_INCIDENT_ALERTS_SQL = """
+WITH severe AS (
+  SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY reported_at) AS rn FROM incidents WHERE severity = 'High' OR injury_reported
+), t AS (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY received_at DESC) AS rn FROM trips)
+SELECT s.incident_id, s.reported_at AS alerted_at, s.trip_id, s.incident_type, s.severity, s.injury_reported, t.driver_id, t.vehicle_id
+FROM severe s LEFT JOIN t ON s.trip_id = t.trip_id AND t.rn = 1 WHERE s.rn = 1
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("stream_enrich_trips", jobs.stream_enrich_trips, jobs.STREAM_ENRICH_TRIPS_SQL),
     ("stream_incident_trip_join", jobs.stream_incident_trip_join, jobs.STREAM_INCIDENT_TRIP_JOIN_SQL),
     ("stream_severity_totals", jobs.stream_severity_totals, jobs.STREAM_SEVERITY_TOTALS_SQL),
+    ("stream_severe_incident_alerts", jobs.stream_severe_incident_alerts, jobs.STREAM_SEVERE_INCIDENT_ALERTS_SQL),
 ]
 
 
@@ -134,3 +135,13 @@ def test_landing_ingest_over_many_batches(spark, sf_dir):
     assert staged.exceptAll(batch).count() == 0 and batch.exceptAll(staged).count() == 0
     log = spark.read.parquet(f"{out}/ingestion_log")
     assert log.count() == spark.read.parquet(f"{sf_dir}/landing_csv.parquet").select("file_name").distinct().count()
+
+
+def test_alerts_over_many_batches_and_a_repeated_one(spark, sf_dir, duck):
+    trips = spark.read.parquet(os.path.join(sf_dir, "trips.parquet"))
+    incidents = spark.read.parquet(os.path.join(sf_dir, "incidents.parquet"))
+    parts = incidents.withColumn("_part", F.ntile(4).over(Window.orderBy("reported_at", "incident_id"))).cache()
+    out = os.path.join(tempfile.mkdtemp(prefix="alerts-"), "alerts")
+    for batch in (1, 2, 2, 3, 3, 4):
+        jobs.raise_alerts(parts.where(F.col("_part") == batch).drop("_part"), batch, trips, out)
+    assert_same_rows(spark.read.parquet(out).drop("batch_id"), duck.execute(jobs.STREAM_SEVERE_INCIDENT_ALERTS_SQL).fetchall())
