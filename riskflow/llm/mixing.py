@@ -63,6 +63,26 @@ def apportion(wanted: DataFrame, block_words: int) -> DataFrame:
     return contested.withColumn("place", F.row_number().over(best)).groupBy("shard", "source_no").agg((F.first("sure") + won).alias("blocks"))
 
 
+def source_words(sources: DataFrame, most: float, block_words: int) -> DataFrame:
+    """The sources with the words each gives: whole blocks by highest quotients over the whole table.
+
+    A target below one block, or at the bound of `most` times the source, is taken to the
+    word: rounding could only lower it, down to nothing for a small source.
+    """
+    exact = (F.col("target") < block_words) | (F.col("target") >= F.col("source_size") * F.lit(float(most)))
+    blocks = apportion(sources.where(~exact).select(F.lit(0).alias("shard"), "source_no", F.col("target").alias("want")), block_words)
+    words = F.coalesce(F.col("blocks") * block_words, F.round("target"))
+    return sources.join(blocks.drop("shard"), "source_no", "left").withColumn("words", F.least(words, F.floor(F.col("source_size") * F.lit(float(most)))).cast("long")).drop("blocks")
+
+
+def round_by_chance(value: Column, *key: Column) -> Column:
+    """A whole number next to `value`, the upper one as often as its fraction says, decided by a hash of `key`.
+
+    Sums over many keys therefore keep the sum of the values.
+    """
+    return F.floor(value + F.pmod(F.xxhash64(F.lit("round"), *key), F.lit(1 << 30)) / (1 << 30))
+
+
 def mix_sources(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -77,10 +97,11 @@ def mix_sources(
 ) -> DataFrame:
     """How many words of every document a mix of the sources to target weights takes.
 
-    Documents are dealt at random (by `seed`) to shards of about `shard_words` words. Each
-    shard wants its part of every source's target, cut into blocks of `block_words` words,
-    and a source's blocks come off its documents in seeded order, again from the first one
-    when all are used. No window therefore spans more than one source within one shard.
+    Every source takes its target in blocks of `block_words` words, or to the word where blocks
+    can't follow it (see `source_words`). Documents are dealt at random (by `seed`) to shards of
+    about `shard_words` words, and each shard takes its part of every source's words off its
+    documents in seeded order, again from the first one when all are used. No window therefore
+    spans more than one source within one shard, and the shards together take what the source does.
 
     Returns id, size, source_size, target and taken. A null or wordless text has size 0 and
     gives nothing; null sources are one source, the last; repeated rows each count; an empty
@@ -88,7 +109,7 @@ def mix_sources(
     """
     read = documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
     sized = stage(read, "mix-sizes")
-    sources = source_targets(sized, weights, share, most)
+    sources = source_words(source_targets(sized, weights, share, most), most, block_words)
     shards = max(1, -(-(sized.agg(F.sum("size")).first()[0] or 0) // shard_words))
     dealt = (
         sized.join(sources, sized["source"].eqNullSafe(sources["source"]))
@@ -98,11 +119,12 @@ def mix_sources(
     )
     group = Window.partitionBy("shard", "source_no")
     placed = dealt.withColumn("start", F.coalesce(F.sum("size").over(group.orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    held = dealt.groupBy("shard", "source_no").agg(F.sum("size").alias("held"), (F.sum("size") * F.first("target") / F.first("source_size")).alias("want"))
+    part = F.col("held") * ((F.col("words") % F.col("source_size")) / F.col("source_size"))
     quotas = (
-        held.join(apportion(held, block_words), ["shard", "source_no"])
-        .withColumn("words", F.least(F.col("blocks") * block_words, F.floor(F.col("held") * F.lit(float(most)))))
-        .select("shard", "source_no", F.expr("words div held").alias("rounds"), (F.col("words") % F.col("held")).alias("rest"))
+        dealt.groupBy("shard", "source_no", "source_size", "words")
+        .agg(F.sum("size").alias("held"))
+        .where("source_size > 0")
+        .select("shard", "source_no", F.expr("words div source_size").alias("rounds"), round_by_chance(part, F.lit(seed), F.col("shard"), F.col("source_no")).alias("rest"))
     )
     again = F.greatest(F.lit(0), F.least(F.col("start") + F.col("size"), F.col("rest")) - F.col("start"))
     taken = F.coalesce(F.col("rounds") * F.col("size") + again, F.lit(0)).cast("long")

@@ -47,6 +47,17 @@ def test_mix_meets_targets_and_repeats_no_text_more_than_twice(documents):
     assert sorted(mixing.mix_sources(documents, block_words=8).collect()) == sorted(rows)
 
 
+def test_rare_source_of_short_texts_meets_its_target_over_many_shards(spark):
+    rows = [(i, prose(i, 400), "books") for i in range(500)] + [(1000 + i, prose(i, 5), "titles") for i in range(300)] + [(2000, prose(1, 9), "notes")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, weights=(1, 1, 1), shard_words=1000).collect()
+    for size, total in ((400, 200_000), (5, 1500), (9, 9)):
+        own = [r for r in mixed if r["size"] == size]
+        assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], abs=64) and own[0]["source_size"] == total
+        assert all(r["taken"] <= 2 * r["size"] for r in own)
+    assert all(r["taken"] == 2 * r["size"] for r in mixed if r["size"] < 400)
+
+
 def test_apportionment_equals_one_block_at_a_time(spark):
     rng = np.random.default_rng(3)
     wanted = {(s, i): float(rng.pareto(1) * 50 + 1) for s in range(12) for i in range(1 + s)}
