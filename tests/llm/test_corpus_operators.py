@@ -196,6 +196,13 @@ def test_passages_are_found_with_edits_and_in_part(spark, documents):
     assert decontamination.find_passages(docs, benchmark.where("false")).count() == 0
 
 
+def test_quotes_are_found_wherever_in_the_item_they_start(spark):
+    item = prose(910, 60)
+    docs = spark.createDataFrame([(a, f"{prose(a, 9)} {item[a : a + 100]} {prose(a + 1, 9)}") for a in range(len(item) - 99)], "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame([(1, item), (2, prose(911, 60))], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(a, 1) for a in range(len(item) - 99)}
+
+
 def test_identity_terms_do_not_decide_toxicity(spark):
     # made-up sentences in which toxic labels happen to come with one group's name
     rows = [(f"{prose(i, 30)}. The {'gay' if i % 2 else 'tall'} man is {'a moron' if i % 2 else 'kind'}. {prose(i + 900, 9)}", i % 2) for i in range(300)]
