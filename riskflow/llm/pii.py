@@ -13,8 +13,12 @@ EMAIL = r"[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+"
 IP = r"(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
 DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
 IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
-CARD = r"\d(?:[ -]?\d){12,18}(?!\w|[.-]\d)"
-PHONE = r"(?:\+\d{8,15}|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,4})(?!\w|[.-]\d)"
+CARD = r"(?!00\d+[ -])\d(?:[ -]?\d){12,18}(?!\w|[.-]\d)"
+# Groups of any length after a plus, a leading 0 or an area code in brackets; a single digit is a group only between others.
+GAP = r"(?:[ .-]?\(|\)[ .-]?|[ .-])(?=\d\d|\d[ .)-]{1,2}\d\d)"
+DIALLED = rf"(?:\+\d|(?=0\d{{1,5}}[ .(-]|\(\d{{1,5}}\))\(?\d)(?:(?:{GAP})?\d){{7,14}}"
+LOCAL = r"1[ -]\d{3}[ -]\d{3}[ -]\d{4}|\d{5}[ -]\d{5}|\d{2,4}(?:[ .-]\d{2,4}){1,4}"
+PHONE = rf"(?:{DIALLED}|{LOCAL})(?!\w|[.-]\d)"
 ANY = rf"(?<![\w.@+-])(?:{EMAIL}|{IP}|{DATE}|{IBAN}|{CARD}|{PHONE})"
 
 DIGITS, CAPITALS, SMALL = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -102,7 +106,9 @@ def iban(m: Column, key: str) -> tuple[Column, Column]:
 
 
 def date(m: Column, key: str) -> tuple[Column, Column]:
-    form = lambda f: F.when(m.rlike("^....-"), f("yyyy-MM-dd")).when(m.contains("/"), f("dd/MM/yyyy")).otherwise(f("dd.MM.yyyy"))
+    day_first = F.try_to_timestamp(m, F.lit("dd/MM/yyyy")).isNotNull()
+    slashed = lambda f: F.when(day_first, f("dd/MM/yyyy")).otherwise(f("MM/dd/yyyy"))
+    form = lambda f: F.when(m.rlike("^....-"), f("yyyy-MM-dd")).when(m.contains("/"), slashed(f)).otherwise(f("dd.MM.yyyy"))
     day = form(lambda pattern: F.to_date(F.try_to_timestamp(m, F.lit(pattern))))
     since = F.datediff(day, F.lit(FIRST_DAY).cast("date")).cast("long")
     large, small = DAY_RADICES
@@ -141,8 +147,9 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text") -> Data
     """The documents with every personal value in the text replaced by its pseudonym under `key`.
 
     E-mail addresses (their local part), IP addresses, dates, bank accounts, payment cards and
-    phone numbers (8 to 15 digits) are found by form and validated: octets, calendar, check
-    digits. A pseudonym is valid too and has the same length and punctuation. Under one key
+    phone numbers (8 to 15 digits, after a plus or in groups) are found by form and validated:
+    octets, calendar, check digits. A date with slashes has the month first where it can't have
+    the day first. Grouped digits that are no payment card may be a phone number. A pseudonym is valid too and has the same length and punctuation. Under one key
     equal values get equal pseudonyms and different values of one format different ones, so
     records stay linked. Values that fail their test stay.
 
@@ -156,6 +163,8 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text") -> Data
             valid, new = kind(m, f"{key}/{name}")
             hit = F.when(valid, F.struct(F.lit(name).alias("kind"), new.alias("value")))
             condition = m.rlike(f"^(?:{pattern})$")
+            if name == "card":
+                condition &= valid
             out = F.when(condition, hit) if out is None else out.when(condition, hit)
         return F.coalesce(out, F.struct(F.lit(None).cast("string").alias("kind"), m.alias("value")))
 

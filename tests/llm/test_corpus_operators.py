@@ -143,6 +143,21 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert out[3]["text"] is None and out[4]["text"] == "" and out[5]["text"] == "no 12 numbers" and out[5]["pii_count"] == 0
 
 
+def test_phone_numbers_in_any_grouping_and_month_first_dates_are_replaced(spark):
+    # invented numbers and dates
+    phones = ["+49 30 12345678", "+49 170 1234567", "0044 20 7946 0958", "011 44 20 7946 0958", "+49 (0)30 12345678", "+33 1 23 45 67 89", "030 12345678", "(030) 12345678", "1-800-555-0143", "98765 43210", "+4930123456"]
+    plain = ["52.12345678", "4111 1111 1111 1112", "31/31/1980", "300.400.500.600", "(12345678)", "12345678"]
+    rows = [*enumerate(phones), *enumerate(plain, 50), (90, "12/31/1980"), (91, "+49 170 1234567 1000 EUR")]
+    docs = spark.createDataFrame([(i, f"It is {t}, yes") for i, t in rows], "doc_id long, text string")
+    out = {r["doc_id"]: r for r in pii.pseudonymise(docs, "k").collect()}
+    shape = lambda s: re.sub("[0-9]", "9", s)
+    for i, t in rows:
+        kinds, new = out[i]["pii_kinds"], out[i]["text"][6:-5]
+        assert (kinds, shape(new)) == ([] if 50 <= i < 90 else ["date"] if i == 90 else ["phone"], shape(t)), t
+        assert (new == t) == (50 <= i < 90), t
+    assert int(out[90]["text"][6:8]) <= 12 and out[91]["text"].endswith(" 1000 EUR, yes")
+
+
 def test_permutation_is_one_to_one(spark):
     out = spark.range(1000).select(pii.permute(F.lpad(F.col("id").cast("string"), 3, "0"), "k").alias("p")).distinct()
     assert out.where(F.col("p").rlike("^[0-9]{3}$")).count() == 1000
