@@ -136,13 +136,16 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(spark.read.parquet(table_path(data_dir, "documents")))
 
 
-def mixed_rows(documents: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_rows(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 0, **options) -> DataFrame:
     """The documents as often as the mix takes them, to whole documents; the columns stay as they are.
 
-    Wordless documents carry no weight in a mix and stay once.
+    A document taken in part is kept whole as often as that part says, decided by a hash of its
+    id, so that each source keeps about the words it should. Wordless documents carry no
+    weight in a mix and stay once.
     """
-    mix = mix_sources(documents, id_col=id_col, **options).where(F.col(id_col).isNotNull())
-    copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int")
-    counts = mix.groupBy(F.col(id_col).alias("_mix_id")).agg(F.max(copies).alias("_mix_copies"))
-    rows = documents.join(counts, F.col(id_col) == F.col("_mix_id"), "left").where("coalesce(_mix_copies, 1) > 0")
-    return rows.withColumn("_mix_copy", F.explode(F.expr("sequence(1, coalesce(_mix_copies, 1))"))).select(*documents.columns)
+    mix = mix_sources(documents, id_col=id_col, text_col=text_col, seed=seed, **options).where(F.col(id_col).isNotNull() & (F.col("size") > 0))
+    parts = mix.groupBy(F.col(id_col).alias("_mix_id")).agg((F.sum("taken") / F.sum("size")).alias("_mix_part"))
+    counts = parts.select("_mix_id", round_by_chance(F.col("_mix_part"), F.lit(seed), F.col("_mix_id")).cast("int").alias("_mix_copies"))
+    wanted = F.when(F.col(text_col).rlike(WORD), F.coalesce("_mix_copies", F.lit(1))).otherwise(1)
+    rows = documents.join(counts, F.col(id_col) == F.col("_mix_id"), "left").withColumn("_mix_copies", wanted).where("_mix_copies > 0")
+    return rows.withColumn("_mix_copy", F.explode(F.expr("sequence(1, _mix_copies)"))).select(*documents.columns)

@@ -58,6 +58,16 @@ def test_rare_source_of_short_texts_meets_its_target_over_many_shards(spark):
     assert all(r["taken"] == 2 * r["size"] for r in mixed if r["size"] < 400)
 
 
+def test_long_texts_alone_in_their_shard_are_kept_as_often_as_their_target_says(spark):
+    rows = [(i, prose(i, 300), "books") for i in range(300)] + [(1000 + i, prose(i, 50), "pages") for i in range(4200)] + [(9000, " ", "books")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"weights": (1, 9), "share": 1.0, "shard_words": 300}
+    target = mixing.mix_sources(docs, **options).where("size = 300").first()["target"]
+    kept = [r[0] for r in mixing.mixed_rows(docs, **options).where("source = 'books'").select("doc_id").collect()]
+    assert 0.3 < target / 90_000 < 0.4 and 300 * (len(kept) - 1) == pytest.approx(target, rel=0.25) and kept.count(9000) == 1
+    assert sorted(kept) == sorted(r[0] for r in mixing.mixed_rows(docs, **options).where("source = 'books'").select("doc_id").collect())
+
+
 def test_apportionment_equals_one_block_at_a_time(spark):
     rng = np.random.default_rng(3)
     wanted = {(s, i): float(rng.pareto(1) * 50 + 1) for s in range(12) for i in range(1 + s)}
