@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
+from riskflow.llm.byte_pairs import PIECES, read_ranks
 from riskflow.llm.staging import stage
 from riskflow.sources.tables import table_path
 
@@ -19,46 +21,35 @@ CHUNK_BYTES, CHUNK_ROWS = 1 << 20, 2048
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 
 
-def byte_level_alphabet() -> dict[str, int]:
-    """The printable characters that byte-level vocabularies write bytes as: themselves, or the next ones from U+0100 on."""
-    printable = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Tokenizers:
-    """Tokenizer A (byte-level, a .json file) and B (a sentencepiece model), with the bytes of every token."""
+    """Tokenizer A (a file of byte-level BPE ranks) and B (a sentencepiece model), with the bytes of every token."""
 
     def __init__(self, a_path: str, b_path: str):
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps all cores busy
-        self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
-        self.a.encode_special_tokens = True
-        alphabet = byte_level_alphabet()
-        self.a_bytes = [bytes(map(alphabet.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
+        ranks = read_ranks(a_path)
+        self.a = tiktoken.Encoding("a", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=b_path)
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.a_bytes[rank] = token
         self.b_bytes = []
         for i in range(self.b.get_piece_size()):
             piece = self.b.id_to_piece(i)
             self.b_bytes.append(bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode())
         self.a_size, self.b_size = (np.array([len(t) for t in every], np.int64) for every in (self.a_bytes, self.b_bytes))
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Both token lists of each text; empty ones unless both stand for a space and the text."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
-        for i, text in enumerate(texts):
-            whole = b" " + text.encode()
-            if b"".join(map(self.b_bytes.__getitem__, b[i])) != whole or b"".join(map(self.a_bytes.__getitem__, a[i])) != whole:
-                a[i], b[i] = [], []
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Both token arrays of each text; empty ones unless both stand for a space and the text."""
+        none, a, b = np.zeros(0, np.int64), [], []
+        for text, tokens in zip(texts, self.b.encode(texts, num_threads=1)):
+            # A always spells out its text
+            same = b"".join(map(self.b_bytes.__getitem__, tokens)) == b" " + text.encode()
+            a.append(self.a.encode_to_numpy(" " + text) if same else none)
+            b.append(np.array(tokens, np.int64) if same else none)
         return a, b
 
 
 def vocabulary_size(path: str) -> int:
     """The number of pieces of a sentencepiece model."""
-    from sentencepiece import SentencePieceProcessor
-
     return SentencePieceProcessor(model_file=path).get_piece_size()
 
 
@@ -114,7 +105,7 @@ class Aligner:
     def align(self, texts: list[str]) -> list[pa.Array]:
         lists_a, lists_b = self.tokenizers.encode(texts)
         at_a, at_b = (np.cumsum([0, *map(len, lists)]) for lists in (lists_a, lists_b))
-        a, b = (np.fromiter(chain.from_iterable(lists), np.int64, int(at[-1])) for lists, at in ((lists_a, at_a), (lists_b, at_b)))
+        a, b = np.concatenate(lists_a).astype(np.int64), np.concatenate(lists_b)
         # both sides of each text end together, so the chunk's texts can be merged as one
         in_a, in_b, both = overlaps(np.cumsum(self.tokenizers.a_size[a]), np.cumsum(self.tokenizers.b_size[b]))
         text = np.searchsorted(at_a, in_a, "right") - 1
@@ -155,7 +146,7 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
 def align_tokens(documents: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The tokens of each whole text by tokenizer A and B, in the smallest groups that cover the same bytes.
 
-    A is a byte-level tokenizer file, given a space and the text; B a sentencepiece model, which
+    A is a file of byte-level BPE ranks, given a space and the text; B a sentencepiece model, which
     adds that space itself; every worker must be able to read both. Returns the id with n_a and
     n_b (tokens), n_groups, n_links (pairs of tokens that share bytes), `groups` as text (in
     `5,6|7;8|9`, A's tokens 5 and 6 cover the bytes of B's 7, then 8 those of 9), and the distinct
@@ -224,7 +215,7 @@ def link_support(aligned: DataFrame, b_vocabulary: int, table: int = 1 << 20) ->
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents' groups of the 50k byte vocabulary and the 32k piece vocabulary, and how common their links are."""
-    a, b = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    a, b = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
     aligned = align_tokens(spark.read.parquet(table_path(data_dir, "documents")), a, b)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     counted = link_support(aligned.withColumn("groups_sha256", digest).drop("groups"), vocabulary_size(b))

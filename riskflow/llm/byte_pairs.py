@@ -6,10 +6,12 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def newer_characters() -> dict[int, str]:
     """Letters and numbers that `regex` knows but tiktoken's older Unicode tables don't, each mapped to an unassigned character."""
-    import tiktoken
-
     every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
     single = {bytes([b]): b for b in range(256)}
     theirs = tiktoken.Encoding("letters", pat_str=r"[\p{L}\p{N}]", mergeable_ranks=single, special_tokens={}).encode_ordinary(every)
@@ -40,10 +40,15 @@ def newer_characters() -> dict[int, str]:
 
 
 class Encoder(dict):
-    """Pieces of text to their packed token ids; short pieces stay cached."""
+    """Pieces of text to their packed token ids; short pieces stay cached.
+
+    The cache has two halves. When the newer one is full it replaces the older one, so pieces
+    that keep coming back are never lost.
+    """
 
     def __init__(self, ranks: dict[bytes, int], newer: dict[int, str]):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.ranks, self.newer = ranks, newer
         self.words = [0] * (max(ranks.values()) // 256 + 1)
         self.split = regex.compile(PIECES)
@@ -110,11 +115,14 @@ class Encoder(dict):
         return tokens
 
     def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode()
-        whole = self.ranks.get(raw)
-        packed = array("I", self.merge(raw) if whole is None else [whole]).tobytes()
+        packed = self.older.get(piece)
+        if packed is None:
+            raw = piece.encode()
+            whole = self.ranks.get(raw)
+            packed = array("I", self.merge(raw) if whole is None else [whole]).tobytes()
         if len(piece) <= CACHED_LENGTH:
             if len(self) >= CACHED:
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
@@ -137,18 +145,23 @@ class Encoder(dict):
         return b"".join(b"".join(map(self.__getitem__, self.pieces(s))) for s in self.stretches(text))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(ranks_path: str) -> Encoder:
+    """One encoder per Python worker, so that its cache serves all tasks that run there."""
+    return Encoder(read_ranks(ranks_path), newer_characters())
+
+
 def encode_texts(documents: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each whole text's tokens by the byte-level BPE ranks in a file: id and tokens.
+    """Each whole text's tokens by the byte-level BPE ranks in a file that every worker can read: id and tokens.
 
     `tokens` holds the ids as little-endian unsigned 32-bit integers, the layout of training
     files; numpy reads it with `frombuffer(tokens, "<u4")`. Names of special tokens in a text are
     plain text. A null or empty text has no tokens. Repeated rows are encoded each, an empty
     table gives no rows, and other columns are ignored.
     """
-    sent = documents.sparkSession.sparkContext.broadcast((read_ranks(ranks_path), newer_characters()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*sent.value)
+        encoder = worker_encoder(ranks_path)
         for batch in batches:
             tokens = pa.array([encoder.encode(text.as_py() or "") for text in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), tokens], ["id", "tokens"])

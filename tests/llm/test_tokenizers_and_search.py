@@ -1,6 +1,5 @@
 """Byte-pair encoding, token alignment and ranked search against the libraries and plain versions of each."""
 
-import hashlib
 import math
 import os
 import random
@@ -10,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from tokenizers import Tokenizer
 
 from riskflow.llm import alignment, byte_pairs
 from riskflow.llm.ranked_search import Heap, Shard, search_documents, terms
@@ -63,11 +63,20 @@ def test_merge_path_pieces_give_every_overlap():
         assert both.sum() == len({*a} & {*b})
 
 
+def test_ranks_encode_like_the_tokenizer_file_of_the_same_vocabulary(folder):
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    ours = alignment.Tokenizers(os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
+    texts = [t for t in ODD_TEXTS if t and "▁" not in t] + random_texts("abcdest'  \n\t.01Äé汉", 300, 60, seed=5)
+    for text, tokens in zip(texts, ours.encode(texts)[0]):
+        assert tokens.tolist() == (library.encode(" " + text, add_special_tokens=False).ids if text else [])
+
+
 def aligned_plainly(texts, tokenizers):
     """Every text's counts and groups by comparing all its tokens with each other."""
     rows, links = [], []
     for text in texts:
-        a, b = ([], []) if not text else (side[0] for side in tokenizers.encode([text]))
+        a, b = ([], []) if not text else (side[0].tolist() for side in tokenizers.encode([text]))
         ends = [np.cumsum(size[tokens]).tolist() if tokens else [] for size, tokens in ((tokenizers.a_size, a), (tokenizers.b_size, b))]
         groups, i, j = [], 0, 0
         for end in sorted({*ends[0]} & {*ends[1]}):
@@ -86,7 +95,7 @@ def aligned_plainly(texts, tokenizers):
 
 @pytest.mark.parametrize("common", [1 << 20, 7])
 def test_groups_and_link_counts_equal_a_plain_comparison(spark, folder, common):
-    paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
     texts = [t[:300] if t else t for t in ODD_TEXTS] + random_texts("abc é汉\n.,1 ", 60, 60) + ["hello hello"]
     found = alignment.link_support(alignment.align_tokens(table(spark, texts), *paths), alignment.vocabulary_size(paths[1]), table=common)
     rows = [[r[c] for c in ("n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum")] for r in found.orderBy("doc_id").collect()]
