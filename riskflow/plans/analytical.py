@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskflow.operators.enrich import join_sources, with_date_parts, with_outcome
 from riskflow.operators.scoring import TRIP_RISK_FEATURES, score
-from riskflow.schemas import ANALYTICAL_COLUMNS, LABEL_COLUMN, RISK_COLUMNS
+from riskflow.schemas import ANALYTICAL_COLUMNS, ANALYTICAL_SCHEMA, LABEL_COLUMN, RISK_COLUMNS
 from riskflow.session import output_dir
 from riskflow.sources.tables import read_sources
 
@@ -61,11 +61,8 @@ def write_partitioned(df: DataFrame, path: str, dynamic: bool = False) -> None:
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by `write_partitioned`, restoring column order and types."""
-    df = spark.read.parquet(path)
-    return df.withColumn("year", F.col("year").cast("int")).withColumn("month", F.col("month").cast("int")).select(
-        *ANALYTICAL_COLUMNS
-    )
+    """Read a table written by `write_partitioned`, restoring column order and types; it may be empty."""
+    return spark.read.schema(ANALYTICAL_SCHEMA).parquet(path).select(*ANALYTICAL_COLUMNS)
 
 
 def store_analytical_table(analytical: DataFrame, root: str) -> str:

@@ -182,6 +182,9 @@ def export_analytical_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, analytical.schema).select(*ANALYTICAL_COLUMNS)
 
 
+EXTRACTS = ("fleet_risk_analytical", "risk_correlations", "weather_summary", "time_road_summary", "incident_detail", "kpi_summary")
+
+
 def export_extracts(analytical: DataFrame, folder: str) -> list[tuple[str, int]]:
     """Write the six BI extracts of the stored analytical rows; return (extract, rows written)."""
     extracts = [

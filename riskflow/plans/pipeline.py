@@ -17,28 +17,28 @@ import hashlib
 import os
 import sys
 import time
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.plans.analysis import analysis_report_of, print_top_factors
-from riskflow.plans.analytical import ANALYTICAL_TABLE, analytical_rows, read_partitioned, store_analytical_table, write_partitioned
-from riskflow.plans.bi import export_extracts
-from riskflow.plans.ingest import ingest, staged_tables
-from riskflow.plans.quality import check_report, store_validation_report, validation_report_of
-from riskflow.session import output_dir
+from riskflow.plans.analytical import ANALYTICAL_TABLE, FEATURE_TABLE, analytical_rows, read_partitioned, store_analytical_table
+from riskflow.plans.bi import CSV_READ_OPTIONS, EXTRACTS, export_extracts
+from riskflow.plans.ingest import INGESTION_LOG, ingest, staged_tables
+from riskflow.plans.quality import VALIDATION_REPORT, check_report, store_validation_report, validation_report_of
+from riskflow.session import build_session, output_dir
+from riskflow.sources.landing import LANDING_SCHEMA, read_landing_files
 from riskflow.sources.tables import read_table
 
 STAGES = ("ingest", "validate", "transform", "analyze", "export")
 STATE = "_run_state"
+EXPORTS = "exports"
 STATE_SCHEMA = "run_id string, stage string, status string, rows_out bigint, seconds double"
 RESULT_SCHEMA = "stage string, status string, rows_out bigint, seconds double"
 
 
-class StageStopped(RuntimeError):
-    """Raised to simulate a run stopped in the middle of a stage."""
-
-
 def _read_state(spark: SparkSession, root: str) -> list:
     from pyspark.errors import AnalysisException
 
@@ -53,63 +53,44 @@ def _record(spark: SparkSession, root: str, run_id: str, stage: str, rows_out: i
     spark.createDataFrame(row, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, STATE))
 
 
-def _ingest(spark, landing, root, run_id, stop_inside):
-    log, counts = ingest(spark, landing, root, run_id=run_id)
-    if stop_inside == "ingest":
-        raise StageStopped("stopped inside ingest")
+def _ingest(spark, landing, root, run_id, fail_fast):
+    _, counts = ingest(spark, landing, root, run_id=run_id)
     return sum(counts.values())
 
 
-def _validate(spark, landing, root, run_id, stop_inside, fail_fast=False):
-    report = check_report(store_validation_report(validation_report_of(staged_tables(spark, root)), root), fail_fast)
-    if stop_inside == "validate":
-        raise StageStopped("stopped inside validate")
-    return report.count()
+def _validate(spark, landing, root, run_id, fail_fast):
+    return check_report(store_validation_report(validation_report_of(staged_tables(spark, root)), root), fail_fast).count()
 
 
-def _transform(spark, landing, root, run_id, stop_inside):
-    analytical = analytical_rows(staged_tables(spark, root))
-    if stop_inside == "transform":
-        # leave the state a crash mid-write would leave: some months written, the rest not
-        first = analytical.where(F.col("year").isNotNull()).select("year", "month").orderBy("year", "month").first()
-        if first is not None:
-            part = analytical.where((F.col("year") == first["year"]) & (F.col("month") == first["month"]))
-            write_partitioned(part, os.path.join(root, ANALYTICAL_TABLE), dynamic=True)
-        raise StageStopped("stopped inside transform")
-    path = store_analytical_table(analytical, root)
+def _transform(spark, landing, root, run_id, fail_fast):
+    path = store_analytical_table(analytical_rows(staged_tables(spark, root)), root)
     return read_partitioned(spark, path).count()
 
 
-def _analyze(spark, landing, root, run_id, stop_inside):
+def _analyze(spark, landing, root, run_id, fail_fast):
     stored = read_partitioned(spark, os.path.join(root, ANALYTICAL_TABLE))
-    report = analysis_report_of(stored)
-    for name, df in report.items():
+    for name, df in analysis_report_of(stored).items():
         df.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "analysis", name))
-    if stop_inside == "analyze":
-        raise StageStopped("stopped inside analyze")
-    ranking = spark.read.parquet(os.path.join(root, "analysis", "ranking"))
-    return len(print_top_factors(ranking, 3))
+    return len(print_top_factors(spark.read.parquet(os.path.join(root, "analysis", "ranking")), 3))
 
 
-def _export(spark, landing, root, run_id, stop_inside):
+def _export(spark, landing, root, run_id, fail_fast):
     stored = read_partitioned(spark, os.path.join(root, ANALYTICAL_TABLE))
-    written = export_extracts(stored, os.path.join(root, "exports"))
-    if stop_inside == "export":
-        raise StageStopped("stopped inside export")
-    return len(written)
+    return len(export_extracts(stored, os.path.join(root, EXPORTS)))
 
 
 STAGE_FUNCTIONS = {"ingest": _ingest, "validate": _validate, "transform": _transform, "analyze": _analyze, "export": _export}
 
 
 def run_stages(
-    spark: SparkSession, landing: DataFrame, root: str, stop_inside: str | None = None, fail_fast: bool = False
+    spark: SparkSession, landing: DataFrame, root: str, fail_fast: bool = False, before_record: Callable[[str], None] | None = None
 ) -> list[tuple]:
     """Run (or resume) the pipeline into `root`; returns (stage, status, rows_out, seconds) rows.
 
     An unfinished earlier run is resumed: its finished stages are skipped. A
     stage that raises is FAILED and the stages after it are NOT_RUN. Failed
-    data-quality checks only fail the validate stage when `fail_fast` is set.
+    data-quality checks only fail the validate stage when `fail_fast` is set. `before_record` is
+    called with a stage's name when its work is done but not yet recorded.
     """
     state = _read_state(spark, root)
     runs = {}
@@ -131,11 +112,9 @@ def run_stages(
             continue
         start = time.monotonic()
         try:
-            func = STAGE_FUNCTIONS[stage]
-            if stage == "validate":
-                rows_out = func(spark, landing, root, run_id, stop_inside, fail_fast)
-            else:
-                rows_out = func(spark, landing, root, run_id, stop_inside)
+            rows_out = STAGE_FUNCTIONS[stage](spark, landing, root, run_id, fail_fast)
+            if before_record:
+                before_record(stage)
         except Exception as exc:  # a failed stage stops the run; its error is reported
             print(f"stage {stage} failed: {exc}", file=sys.stderr)
             results.append((stage, "FAILED", None, time.monotonic() - start))
@@ -163,11 +142,16 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_inside: str = "tr
     """Stop a full run inside a stage, restart it, and return the stored analytical table.
 
     The restart skips the finished stages and replaces whatever the stopped
-    stage had partly written, so the table equals that of an uninterrupted run.
+    stage had written, so the table equals that of an uninterrupted run.
     """
+
+    def stop(stage: str) -> None:
+        if stage == stop_inside:
+            raise RuntimeError(f"stopped inside {stage}")
+
     landing = read_table(spark, data_dir, "landing_csv")
     root = os.path.join(pipeline_root(spark, data_dir, "pipeline_resume"), dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f"))
-    first = run_stages(spark, landing, root, stop_inside=stop_inside)
+    first = run_stages(spark, landing, root, before_record=stop)
     if all(status == "DONE" for _, status, _, _ in first):
         raise RuntimeError("the run was expected to stop")
     second = run_stages(spark, landing, root)
@@ -176,6 +160,16 @@ def resume_after_stop(spark: SparkSession, data_dir: str, stop_inside: str = "tr
     return read_partitioned(spark, os.path.join(root, ANALYTICAL_TABLE))
 
 
+def stored_results(spark: SparkSession, root: str) -> DataFrame:
+    """The tables and extracts a finished run left in `root`, with their rows when read back (result, rows)."""
+    tables = {f"stg_{source}": df for source, df in staged_tables(spark, root).items()}
+    tables |= {name: spark.read.parquet(os.path.join(root, name)) for name in (INGESTION_LOG, VALIDATION_REPORT, FEATURE_TABLE)}
+    tables[ANALYTICAL_TABLE] = read_partitioned(spark, os.path.join(root, ANALYTICAL_TABLE))
+    tables |= {f"{name}.csv": spark.read.options(**CSV_READ_OPTIONS).csv(os.path.join(root, EXPORTS, name)) for name in EXTRACTS}
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result"), "rows") for name, df in tables.items()]
+    return reduce(DataFrame.union, counts)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = list(argv if argv is not None else sys.argv[1:])
     fail_fast = "--fail-fast" in args
@@ -183,14 +177,19 @@ def main(argv: list[str] | None = None) -> int:
     if len(args) != 2:
         print("usage: python -m riskflow.plans.pipeline LANDING_DIR OUTPUT_DIR [--fail-fast]", file=sys.stderr)
         return 2
-    from riskflow.session import OUTPUT_DIR_CONF, build_session
-    from riskflow.sources.landing import read_landing_files
-
-    spark = build_session(conf={OUTPUT_DIR_CONF: args[1]})
-    results = run_stages(spark, read_landing_files(spark, args[0]), args[1], fail_fast=fail_fast)
+    spark = SparkSession.getActiveSession() or build_session()
+    folder, root = args
+    # the files are read and their lines numbered once, for all sources
+    lines = os.path.join(root, "landing_lines")
+    read_landing_files(spark, folder).write.mode("overwrite").parquet(lines)
+    results = run_stages(spark, spark.read.schema(LANDING_SCHEMA).parquet(lines), root, fail_fast=fail_fast)
     for row in results:
         print(*row, sep="\t")
-    return 0 if all(status == "DONE" for _, status, _, _ in results) else 1
+    if not all(status == "DONE" for _, status, _, _ in results):
+        return 1
+    for row in stored_results(spark, root).collect():
+        print(*row, sep="\t")
+    return 0
 
 
 if __name__ == "__main__":

@@ -64,7 +64,7 @@ class ValidationFailed(RuntimeError):
 def check_report(report: DataFrame, fail_fast: bool) -> DataFrame:
     """Return the report; with `fail_fast`, raise when any check failed (one small aggregate)."""
     if fail_fast:
-        failed = report.where(F.col("status") == "FAIL").select("check").limit(20).collect()
+        failed = report.where(F.col("status") == "FAIL").select("check").collect()
         if failed:
             raise ValidationFailed("failed checks: " + "; ".join(r["check"] for r in failed))
     return report

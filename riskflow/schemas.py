@@ -139,5 +139,9 @@ LABEL_COLUMN = "had_incident"
 
 ANALYTICAL_COLUMNS = JOINED_COLUMNS + [LABEL_COLUMN] + RISK_COLUMNS + ["year", "month"]
 
+_SOURCE_TYPES = {name: kind for columns in TABLE_COLUMNS.values() for name, kind in columns}
+_OWN_TYPES = {"trip_date": "date", **dict.fromkeys([LABEL_COLUMN, "risk_driver_age", "risk_cargo", "risk_speed", "year", "month"], "int")}
+ANALYTICAL_SCHEMA = ", ".join(f"{c} {_OWN_TYPES.get(c) or _SOURCE_TYPES.get(c, 'double')}" for c in ANALYTICAL_COLUMNS)
+
 # Missing-value tokens in delivered CSV files.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "None", "null", "NaN")

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.schemas import TABLE_COLUMNS
 from riskflow.session import checkpoint_dir, output_dir
-
-LANDING_SCHEMA = "file_name string, line_no bigint, line string"
+from riskflow.sources.landing import LANDING_SCHEMA
 
 
 def table_schema(name: str) -> str:

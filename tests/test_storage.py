@@ -10,6 +10,7 @@ from riskflow.plans.analytical import ANALYTICAL_TABLE, analytical_frame
 from riskflow.plans.current import upsert_table
 from riskflow.schemas import ANALYTICAL_COLUMNS
 from riskflow.session import output_dir
+from riskflow.sources.landing import read_landing_files
 from riskflow.sources.tables import read_table
 
 
@@ -93,13 +94,48 @@ def test_resume_equals_uninterrupted_run(spark):
         assert _same(resumed, clean)
 
 
-def test_failed_stage_stops_the_run(spark, sf_dir, tmp_path):
-    empty = spark.createDataFrame([], "file_name string, line_no bigint, line string")
-    results = pipeline.run_stages(spark, empty, str(tmp_path))
-    statuses = [status for _, status, _, _ in results]
-    assert "FAILED" in statuses
-    after = statuses[statuses.index("FAILED") + 1 :]
-    assert all(s == "NOT_RUN" for s in after)
+def test_failed_stage_stops_the_run(spark, tmp_path):
+    unnumbered = spark.createDataFrame([], "file_name string, line string")
+    results = pipeline.run_stages(spark, unnumbered, str(tmp_path))
+    assert [status for _, status, _, _ in results] == ["FAILED"] + ["NOT_RUN"] * 4
+
+
+def test_command_line_run_on_a_small_folder(spark, tmp_path):
+    """Made-up files: one trip, one blank line, one header alone, no vehicles and incidents."""
+    files = {
+        "trips/a.csv": "trip_id,driver_id,vehicle_id,trip_date,time_of_day,distance_km,duration_min,route_risk_rating,speed_violation\n1,5,7,2024-01-02,Night,3,10,2,True\n\n",
+        "trips/b.csv": "trip_id,driver_id\r\n2,5\r\n",
+        "drivers/a.csv": "driver_id,driver_age,experience_years,fatigue_score,license_class,region\n5,30,4,2.5,C,North\n",
+        "environment/a.csv": "trip_id,weather_condition,road_type,visibility_score,road_condition\n",
+    }
+    for name, text in files.items():
+        path = tmp_path / "in" / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    root = str(tmp_path / "out")
+    assert pipeline.main([str(tmp_path / "in"), root]) == 0
+    rows = {r["result"]: r["rows"] for r in pipeline.stored_results(spark, root).collect()}
+    assert len(rows) == 15
+    wanted = {"stg_trips": 3, "stg_drivers": 1, "stg_vehicles": 0, "stg_environment": 0, "stg_incidents": 0, "ingestion_log": 6, "fleet_risk_analytical": 3, "fleet_risk_analytical.csv": 3, "incident_detail.csv": 0, "kpi_summary.csv": 8, "risk_correlations.csv": 12}
+    assert {name: rows[name] for name in wanted} == wanted
+    assert pipeline.main([root]) == 2
+
+
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    files = {name: [f"{name} {i} " + "x" * (i % 50) for i in range(n)] for name, n in (("a", 3000), ("b", 1), ("c", 700))}
+    for name, lines in files.items():
+        path = tmp_path / "landing" / "trips" / f"{name}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000b")
+    try:
+        read = read_landing_files(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 1
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(f"landing/trips/{name}.csv", i + 1): line for name, lines in files.items() for i, line in enumerate(lines)}
 
 
 def test_fail_fast_fails_the_validate_stage(spark, tmp_path):
