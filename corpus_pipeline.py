@@ -20,7 +20,8 @@ from riskflow.sources.tables import table_path
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not among the rejected ones; a null id is always kept."""
-    return docs.join(rejected.select(F.col("doc_id").alias("_rejected")), F.col("doc_id") == F.col("_rejected"), "left_anti")
+    ids = rejected.select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(ids, F.col("doc_id") == F.col("_rejected"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

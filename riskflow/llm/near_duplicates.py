@@ -17,6 +17,9 @@ from riskflow.sources.tables import table_path
 
 BANDS, ROWS = 32, 8
 REGISTERS = BANDS * ROWS
+# Steeper keys for texts that a band alone would pair with a whole class: random sets of registers.
+STEEP_KEYS, STEEP_ROWS = 512, 20
+STEEP = np.random.default_rng(11).permuted(np.tile(np.arange(REGISTERS), (STEEP_KEYS, 1)), axis=1)[:, :STEEP_ROWS]
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,6 +65,19 @@ def sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([batch.column(0)[row:end].take(pa.array(some)), batch.column(1)[row:end].take(pa.array(some)), pa.array(marks, pa.binary()), bands], ["id", "copy", "marks", "bands"])
 
 
+def steep_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, class, outside, marks) to (id, class, outside, keys)."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1024):
+            part = batch.slice(at, 1024)
+            marks = np.frombuffer(b"".join(part.column(3).to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            keys = np.repeat(np.arange(STEEP_KEYS, dtype=np.uint64)[None], len(marks), axis=0)
+            for r in range(STEEP_ROWS):
+                keys = mix(keys * STEP + marks[:, STEEP[:, r]])
+            lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, STEEP_KEYS, dtype=np.int32), pa.array(keys.astype(np.int64).ravel()))
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], lists], ["id", "class", "outside", "keys"])
+
+
 def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(a, b, marks of a, marks of b) to (a, b, share of equal registers)."""
     for batch in batches:
@@ -136,18 +152,23 @@ def central_pairs(buckets: DataFrame, central: int = 8) -> DataFrame:
     return buckets.join(top, "key").where("id != b").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
 
 
-def crossing_pairs(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of texts that share a band but not a class, given the (node, component) found so far.
+def crossing_pairs(buckets: DataFrame, classes: DataFrame, marks: DataFrame) -> DataFrame:
+    """Pairs of texts of different classes that may still be alike, given the (node, component) found so far.
 
-    Only texts outside their bucket's largest class are paired, with all texts of other classes
-    there; a bucket within one class, however large, gives none.
+    Only texts that share a band with another class take part, and only those outside their
+    bucket's largest class look for partners. A band would pair each of them with the whole class,
+    most of it less alike than a band can tell; so partners must agree in one of `STEEP_KEYS` keys
+    of `STEEP_ROWS` registers, which finds as large a part of all pairs at 0.8, but far fewer below.
     """
     named = buckets.join(classes, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("class"))
     sizes = named.groupBy("key", "class").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("key").agg(F.max_by("class", F.struct("size", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    rows = stage(named.join(mixed.drop("classes"), "key"), "mixed-buckets")
-    outside = rows.where("class != main").select("key", F.col("id").alias("a"), F.col("class").alias("class_a"))
-    once = (F.col("class") != F.col("class_a")) & ((F.col("class") == F.col("main")) | (F.col("a") < F.col("id")))
+    texts = named.join(mixed, "key").groupBy("id", "class").agg(F.max(F.col("class") != F.col("main")).alias("outside"))
+    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in ("id", "class", "outside"))
+    keyed = texts.join(marks, "id").select("id", "class", "outside", "marks").mapInArrow(steep_keys, f"{kinds}, keys array<long>")
+    rows = stage(keyed, "steep-keys").select("id", "class", "outside", F.explode("keys").alias("key"))
+    outside = rows.where("outside").select("key", F.col("id").alias("a"), F.col("class").alias("class_a"))
+    once = (F.col("class") != F.col("class_a")) & (~F.col("outside") | (F.col("a") < F.col("id")))
     return outside.join(rows, "key").where(once).select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
 
@@ -187,7 +208,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = stage(compare(central_pairs(buckets), marks, kind).where(F.col("alike") >= least).select("a", "b"), "candidates")
     links = verified(pairs)
     classes = connected_components(links.select("a", "b"))
-    crossing = compare(crossing_pairs(buckets, classes), marks, kind).where(F.col("alike") >= least).select("a", "b")
+    crossing = compare(crossing_pairs(buckets, classes, marks), marks, kind).where(F.col("alike") >= least).select("a", "b")
     crossing = stage(crossing.join(pairs, ["a", "b"], "left_anti"), "candidates")
     if not crossing.isEmpty():
         links = links.union(verified(crossing))
