@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskflow.sources.tables import table_path
 
-EMAIL = r"[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+"
+EMAIL = r"[\w.+-]{1,64}@[\w-]++(?:\.[\w-]++)++"  # possessive: a domain of any length takes no stack
 IP = r"(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
 DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
 IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
@@ -17,9 +18,13 @@ CARD = r"(?!00\d+[ -])\d(?:[ -]?\d){12,18}(?!\w|[.-]\d)"
 # Groups of any length after a plus, a leading 0 or an area code in brackets; a single digit is a group only between others.
 GAP = r"(?:[ .-]?\(|\)[ .-]?|[ .-])(?=\d\d|\d[ .)-]{1,2}\d\d)"
 DIALLED = rf"(?:\+\d|(?=0\d{{1,5}}[ .(-]|\(\d{{1,5}}\))\(?\d)(?:(?:{GAP})?\d){{7,14}}"
-LOCAL = r"1[ -]\d{3}[ -]\d{3}[ -]\d{4}|\d{5}[ -]\d{5}|\d{2,4}(?:[ .-]\d{2,4}){1,4}"
-PHONE = rf"(?:{DIALLED}|{LOCAL})(?!\w|[.-]\d)"
-ANY = rf"(?<![\w.@+-])(?:{EMAIL}|{IP}|{DATE}|{IBAN}|{CARD}|{PHONE})"
+# Without such a start only the North American and Indian forms are sure; other groups may be years, amounts or pages, unless a word says what they are.
+LOCAL = r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}|\d{5} \d{5}"
+GROUPS = r"\d{2,5}(?:[ .-]\d{2,5}){1,4}|\d{8,12}"
+CUE = r"(?<=(?i:phone|telephone|tel|fax|mobile|cell|call|téléphone|telefon|teléfono|móvil|handy)[.:]{0,2} {0,2})"
+END = r"(?!\w|[.-]\d)"
+ANY = rf"(?<![\w.@+-])(?:{EMAIL}|{IP}|{DATE}|{IBAN}|{CARD}|(?:{DIALLED}|{LOCAL}|{CUE}(?:{GROUPS})){END})"
+PHONE = rf"(?:{DIALLED}|{LOCAL}|{GROUPS}){END}"
 
 DIGITS, CAPITALS, SMALL = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ROUNDS = 8
@@ -128,9 +133,14 @@ def email(m: Column, key: str) -> tuple[Column, Column]:
 
 
 def phone(m: Column, key: str) -> tuple[Column, Column]:
-    country = F.regexp_extract(m, r"^(\+\d{1,3}[ .(-]+)?", 0)
-    rest = m.substr(F.length(country) + 1, F.length(m))
-    return F.length(digits(m)).between(8, 15), F.concat(country, permute(rest, key))
+    """Digits are moved apart from their punctuation, so a number has one pseudonym in every way of writing it.
+
+    The first digit of a country code stays, also after 00, as does a leading 0.
+    """
+    number = digits(m)
+    start = F.when(m.startswith("+"), F.left(number, F.lit(1))).otherwise(F.regexp_extract(number, "^(00.|0)?", 0))
+    sure = m.rlike(f"^(?:{DIALLED}|{LOCAL})$")  # longer groups of digits are found as cards, without a word before them
+    return F.length(number).between(8, F.when(sure, 15).otherwise(12)), refill(m, F.concat(start, permute(number.substr(F.length(start) + 1, F.length(number)), key)))
 
 
 KINDS: dict[str, tuple[str, Callable[[Column, str], tuple[Column, Column]]]] = {
@@ -149,13 +159,19 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text") -> Data
     E-mail addresses (their local part), IP addresses, dates, bank accounts, payment cards and
     phone numbers (8 to 15 digits, after a plus or in groups) are found by form and validated:
     octets, calendar, check digits. A date with slashes has the month first where it can't have
-    the day first. Grouped digits that are no payment card may be a phone number. A pseudonym is valid too and has the same length and punctuation. Under one key
+    the day first. A pseudonym is valid too and has the same length and punctuation. Under one key
     equal values get equal pseudonyms and different values of one format different ones, so
     records stay linked. Values that fail their test stay.
 
+    A phone number is known by a plus, a leading 0, an area code in brackets, the North American
+    or Indian form, or a word like "tel" before it; other grouped digits are left alone.
+
     Two columns are added, or replaced where the table has them: `pii_kinds`, the kinds found,
     in order, and `pii_count`. A null text stays null and counts 0; everything else is kept as is.
+    An empty key is an error: anybody could undo the pseudonyms.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
 
     def replaced(m: Column) -> Column:
         out = None
@@ -181,6 +197,10 @@ def pseudonymise(documents: DataFrame, key: str, text_col: str = "text") -> Data
 
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without their personal values: doc_id, text, and what was replaced."""
+    """All documents without their personal values: doc_id, text, and what was replaced.
+
+    The key is `spark.riskflow.pseudonymKey`. Without it the run takes a random one, so that its
+    pseudonyms can't be undone, nor linked to those of other runs.
+    """
     documents = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    return pseudonymise(documents, key=spark.conf.get("spark.riskflow.pseudonymKey", "riskflow"))
+    return pseudonymise(documents, key=spark.conf.get("spark.riskflow.pseudonymKey", None) or secrets.token_hex(32))

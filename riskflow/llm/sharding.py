@@ -13,6 +13,7 @@ from riskflow.llm.staging import stage
 from riskflow.sources.tables import table_path
 
 CELL_BITS = 12
+STEP = 0x9E3779B97F4A7C15
 
 
 def ring(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
@@ -21,24 +22,32 @@ def ring(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
     return sorted((place(s, v), s) for s in range(shards) for v in range(virtual_nodes))
 
 
-def walk(units: list[tuple[int, int]], shards: int, virtual_nodes: int, slack: float) -> list[int]:
-    """The shard of each (position, load): the first one clockwise that has room for it.
+def walk(units: list[tuple[int, list[int]]], shards: int, virtual_nodes: int, slack: float) -> list[list[int]]:
+    """The shard of every part of each (position, part loads): the first one clockwise that has room.
 
-    No shard takes more than `1 + slack` times the mean load, large units first. One that
-    fits nowhere, as a single huge document may, goes to the emptiest shard.
+    No shard takes more than `1 + slack` times the mean load, large units first. A unit goes to one
+    shard whole; only if none has room for it, its parts are placed one by one. A part that fits
+    nowhere, as a single huge document may, goes to the emptiest shard.
     """
     nodes = ring(shards, virtual_nodes)
-    room = [(1 + slack) * sum(load for _, load in units) / shards] * shards
-    owner = [0] * len(units)
-    for i in sorted(range(len(units)), key=lambda i: (-units[i][1], units[i][0], i)):
-        position, load = units[i]
+    room = [(1 + slack) * sum(sum(loads) for _, loads in units) / shards] * shards
+
+    def place(position: int, load: int) -> int | None:
         at = bisect_left(nodes, (position, -1))
         clockwise = (nodes[(at + k) % len(nodes)][1] for k in range(len(nodes)))
-        owner[i] = next((s for s in clockwise if room[s] >= load), None)
-        if owner[i] is None:
-            owner[i] = max(range(shards), key=lambda s: (room[s], -s))
-        room[owner[i]] -= load
-    return owner
+        return next((s for s in clockwise if room[s] >= load), None)
+
+    owners: list[list[int]] = [[] for _ in units]
+    for i in sorted(range(len(units)), key=lambda i: (-sum(units[i][1]), units[i][0], i)):
+        position, loads = units[i]
+        whole = place(position, sum(loads))
+        for k, load in enumerate(loads):
+            shard = whole if whole is not None else place((position + k * STEP) % 2**64, load)
+            if shard is None:
+                shard = max(range(shards), key=lambda s: (room[s], -s))
+            room[shard] -= load
+            owners[i].append(shard)
+    return owners
 
 
 def shard_documents(
@@ -51,11 +60,12 @@ def shard_documents(
 ) -> DataFrame:
     """Each document's shard, and its slot there, counted without gaps from 0.
 
-    A document's key is its text's hash, so equal texts share a position on the ring and
-    stay together. The ring is cut into 4,096 cells; a cell that holds a large part of all
-    bytes, such as a text copied very often, is split by id until no part is over 1/64 of
-    a shard. Only the parts' loads, at most a few thousand, are placed clockwise on the
-    driver; a group of equal texts is divided only where it fills a quarter of a shard.
+    A document's key is its text's hash, so equal texts share a position on the ring and stay
+    together. The ring is cut into 4,096 cells. A text whose copies fill over 1/64 of a shard, of
+    which there can't be more than 64 per shard, is a cell of its own. Cells are counted in parts
+    of at most about 1/64 of a shard, divided by id. Only the parts' loads, a few thousand, are
+    placed clockwise on the driver, and equal texts are divided only where no shard has room for
+    all of them.
 
     Returns id, size (UTF-8 bytes of the text plus 1), text_crc32 (of the text; null: of
     nothing), shard and slot. Null texts are equal to each other; repeated rows get slots of
@@ -67,26 +77,30 @@ def shard_documents(
             F.col(id_col).alias("id"),
             (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
             F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-            F.shiftrightunsigned(F.xxhash64(text), 64 - CELL_BITS).cast("int").alias("cell"),
+            F.xxhash64(text).alias("hash"),
         ),
         "shard-keys",
     )
-    cells = {r["cell"]: r["load"] for r in keyed.groupBy("cell").agg(F.sum("size").alias("load")).collect()}
-    finest = max(1, sum(cells.values()) // (shards * 64))
+    finest = max(1, (keyed.agg(F.sum("size")).first()[0] or 0) // (shards * 64))
+    copied = keyed.groupBy("hash").agg(F.sum("size").alias("load"), F.count("*").alias("n")).where((F.col("load") > finest) & (F.col("n") > 1))
+    own = [(r["hash"], (1 << CELL_BITS) + i) for i, r in enumerate(copied.orderBy("hash").collect())]
+    own_cells = F.broadcast(spark.createDataFrame(own, "hash long, own int"))
+    celled = keyed.join(own_cells, "hash", "left").withColumn("cell", F.coalesce("own", F.shiftrightunsigned("hash", 64 - CELL_BITS).cast("int")))
+    cells = {r["cell"]: r["load"] for r in celled.groupBy("cell").agg(F.sum("size").alias("load")).collect()}
     splits = F.broadcast(spark.createDataFrame([(c, -(-load // finest)) for c, load in cells.items()], "cell int, parts long"))
-    parted = keyed.join(splits, "cell").withColumn("part", F.pmod(F.xxhash64("id", "size"), "parts"))
+    parted = celled.join(splits, "cell").withColumn("part", F.pmod(F.xxhash64("id", "size"), "parts"))
     parts = [tuple(r) for r in parted.groupBy("cell", "part").agg(F.sum("size"), F.count("*")).orderBy("cell", "part").collect()]
 
-    together: dict[tuple, list[int]] = {}
-    for i, (cell, part, _, _) in enumerate(parts):
-        together.setdefault((cell, 0 if cells[cell] <= 16 * finest else part), []).append(i)
-    spread = lambda cell, part: ((cell << (64 - CELL_BITS)) + part * 0x9E3779B97F4A7C15) % 2**64
-    units = [(spread(*key), sum(parts[i][2] for i in members)) for key, members in together.items()]
+    position = {cell: hash_ % 2**64 for hash_, cell in own}
+    members: dict[int, list[tuple]] = {}
+    for part in parts:
+        members.setdefault(part[0], []).append(part)
+    units = [(position.get(cell, cell << (64 - CELL_BITS)), [load for _, _, load, _ in group]) for cell, group in members.items()]
     placed, used = [], [0] * shards
-    for members, shard in zip(together.values(), walk(units, shards, virtual_nodes, slack)):
-        for i in members:
-            placed.append((parts[i][0], parts[i][1], shard, used[shard]))
-            used[shard] += parts[i][3]
+    for group, owners in zip(members.values(), walk(units, shards, virtual_nodes, slack)):
+        for (cell, part, _, rows), shard in zip(group, owners):
+            placed.append((cell, part, shard, used[shard]))
+            used[shard] += rows
     plan = F.broadcast(spark.createDataFrame(placed, "cell int, part long, shard int, first long"))
     within = Window.partitionBy("cell", "part").orderBy("id", "size")
     return parted.join(plan, ["cell", "part"]).select(

@@ -15,11 +15,16 @@ from riskflow.sources.tables import table_path
 
 # A word with the spaces before it, spaces before a line break or the end, or a line break.
 PRE_TOKEN = re.compile(r" *[^ \n]+| +|\n")
-CACHED = 300_000
+CACHED, CACHED_LENGTH = 300_000, 64
+
+
+def pre_tokens(text: str) -> list[str]:
+    """The text's pre-tokens after the one space the encoder puts before it; to the encoder U+2581 is a space too."""
+    return PRE_TOKEN.findall(" " + text.replace("\u2581", " "))
 
 
 class Lengths(dict):
-    """Tokens per pre-token: the frequent ones from the start, others as they come, up to `CACHED` of them.
+    """Tokens per pre-token: the frequent ones from the start, up to `CACHED` other short ones as they come.
 
     The vocabulary has no piece with a line break or with a space after another character, so
     no merge crosses the edges of a pre-token and their lengths add up to the text's.
@@ -37,14 +42,15 @@ class Lengths(dict):
             n = len(self.encode(piece[1:]))  # the encoder puts one space before each text
         else:
             n = len(self.encode("\n" + piece)) - 2
-        if len(self) >= self.largest:
-            self.clear()
-            self.update(self.frequent)
-        self[piece] = n
+        if len(piece) <= CACHED_LENGTH:  # long ones hardly come back
+            if len(self) >= self.largest:
+                self.clear()
+                self.update(self.frequent)
+            self[piece] = n
         return n
 
     def count(self, text: str | None) -> int:
-        return sum(map(self.__getitem__, PRE_TOKEN.findall(" " + text))) if text else 0
+        return sum(map(self.__getitem__, pre_tokens(text))) if text else 0
 
 
 def frequent_pieces(documents: DataFrame, text_col: str, sample: int, table: int) -> list[str]:
@@ -60,7 +66,7 @@ def frequent_pieces(documents: DataFrame, text_col: str, sample: int, table: int
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                seen.update(PRE_TOKEN.findall(" " + text))
+                seen.update(p for p in pre_tokens(text) if len(p) <= CACHED_LENGTH)
         top = seen.most_common(table)
         yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["piece", "n"])
 

@@ -97,9 +97,17 @@ def test_shards_are_balanced_gapless_and_keep_equal_texts_together(spark):
 
 
 def test_a_new_shard_takes_keys_only_into_itself_while_none_is_full():
-    units = [(i * 2**50, 1) for i in range(2000)]
+    units = [(i * 2**50, [1]) for i in range(2000)]
     before, after = (sharding.walk(units, n, 64, slack=50) for n in (8, 9))
-    assert all(a == b or a == 8 for a, b in zip(after, before)) and 8 in after
+    assert all(a == b or a == [8] for a, b in zip(after, before)) and [8] in after
+
+
+def test_equal_texts_are_divided_only_where_no_shard_has_room(spark):
+    rows = [(i, f"text {i} " + "y" * 60) for i in range(3000)] + [(10_000 + i, f"copied {i % 5} " + "z" * 60) for i in range(1500)]
+    where = defaultdict(set)
+    for r in sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=8).collect():
+        where[r["text_crc32"]].add(r["shard"])
+    assert all(len(shards) == 1 for shards in where.values())  # each of the five groups fills half a shard
 
 
 def test_token_counts_equal_the_tokenizer(spark, documents):
@@ -109,7 +117,7 @@ def test_token_counts_equal_the_tokenizer(spark, documents):
     if not os.path.exists(model):
         pytest.skip("TOKENIZER_DIR names no folder with the model")
     encode = sentencepiece.SentencePieceProcessor(model_file=model).encode
-    odd = ["  two  spaces ", "\n\n a\tb\r\n", "<s>hi</s> <unk>", "é ﬁ 　  x 👍🏽", " ", "\n", "a\x00b"]
+    odd = ["  two  spaces ", "\n\n a\tb\r\n", "<s>hi</s> <unk>", "é ﬁ 　  x 👍🏽", " ", "\n", "a\x00b", "▁ x", "a▁▁ b ▁", "▁"]
     docs = documents.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(odd, 200)), "doc_id long, text string"))
     texts = {r[0]: r[1] or "" for r in docs.collect()}
     for r in tokens.count_tokens(docs, model).collect():
@@ -168,6 +176,22 @@ def test_phone_numbers_in_any_grouping_and_month_first_dates_are_replaced(spark)
     assert int(out[90]["text"][6:8]) <= 12 and out[91]["text"].endswith(" 1000 EUR, yes")
 
 
+def test_other_numbers_stay_and_one_phone_number_has_one_pseudonym(spark):
+    # invented numbers
+    plain = ["1914-1918", "10 000 000 euros", "pages 1234-1267", "ISSN 1234-5679", "12 34 56 78", "10 000 000 000 000", "sizes 38 39 40 41"]
+    ways = ["+1 202 555 0143", "+1 (202) 555-0143", "+12025550143", "001 202 555 0143"]
+    cued = ["tel. 555 01 43 22", "fax: 12345678"]
+    docs = spark.createDataFrame(list(enumerate([*plain, *ways, *cued, "x@" + "a." * 50_000 + "a"])), "doc_id long, text string")
+    out = [r["text"] for r in pii.pseudonymise(docs, "k").orderBy("doc_id").collect()]
+    assert out[:7] == plain
+    numbers = {re.sub("^00", "", re.sub("[^0-9]", "", t)) for t in out[7:11]}
+    assert len(numbers) == 1 and numbers != {"12025550143"}
+    assert all(a != b and re.sub("[0-9]", "9", a) == re.sub("[0-9]", "9", b) for a, b in zip(out[11:13], cued))
+    assert out[13].endswith("a.a.a")
+    with pytest.raises(ValueError):
+        pii.pseudonymise(docs, "")
+
+
 def test_permutation_is_one_to_one(spark):
     out = spark.range(1000).select(pii.permute(F.lpad(F.col("id").cast("string"), 3, "0"), "k").alias("p")).distinct()
     assert out.where(F.col("p").rlike("^[0-9]{3}$")).count() == 1000
