@@ -141,7 +141,7 @@ def compare(met: DataFrame, marks: DataFrame, kind: str) -> DataFrame:
     return stage(both.select("a", "b", "marks_a", "marks_b").mapInArrow(estimate, f"a {kind}, b {kind}, alike double"), "pairs")
 
 
-def central_pairs(buckets: DataFrame, central: int = 8) -> DataFrame:
+def central_pairs(buckets: DataFrame, central: int = 2) -> DataFrame:
     """Pairs of every text with the `central` most central ones of its buckets (key, id, centre).
 
     A text is the more central, the more others it meets in all its buckets. Groups of thousands
