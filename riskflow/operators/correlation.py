@@ -91,7 +91,7 @@ def correlation_matrix(df: DataFrame, variables: Sequence[str], shifts: Mapping[
     )
     r = (
         "CASE WHEN n >= 2 AND xmin < xmax AND ymin < ymax THEN greatest(-1.0D, least(1.0D, "
-        "(sxy - sx * sy / n) / sqrt((sxx - sx * sx / n) * (syy - sy * sy / n)))) END"
+        "try_divide(sxy - sx * sy / n, sqrt((sxx - sx * sx / n) * (syy - sy * sy / n))))) END"
     )
     upper = stats.selectExpr("a", "b", "n AS pairs", f"IF(a = b, IF(({r}) IS NULL, NULL, 1.0D), {r}) AS correlation")
     lower = upper.where("a != b").selectExpr("b AS a", "a AS b", "pairs", "correlation")

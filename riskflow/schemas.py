@@ -119,6 +119,17 @@ UNKNOWN_CATEGORY_RISK = 5
 # Display order of the time-of-day labels.
 TIME_OF_DAY_ORDER = ["Morning", "Afternoon", "Evening", "Night"]
 
+# The listed values of every category column: (table, column, values).
+CATEGORIES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
+    ("trips", "time_of_day", tuple(TIME_OF_DAY_ORDER)),
+    ("drivers", "license_class", ("A", "B", "C", "CE", "D")),
+    ("drivers", "region", ("North", "South", "East", "West", "Central")),
+    ("environment", "weather_condition", tuple(WEATHER_RISK)),
+    ("environment", "road_type", tuple(ROAD_TYPE_RISK)),
+    ("incidents", "incident_type", ("Collision", "Rollover", "Breakdown", "Near Miss", "Cargo Spill")),
+    ("incidents", "severity", ("Low", "Medium", "High")),
+)
+
 # The twelve risk columns in their fixed order, with their display labels.
 RISK_LABELS: dict[str, str] = {
     "risk_driver_age": "Driver Age",
