@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from riskflow.functions.expressions import MICROS_PER_DAY, strict_date
 from riskflow.operators.current import latest_per_key
 from riskflow.schemas import DRIVER_COLUMNS, SOURCES, VEHICLE_COLUMNS
+from riskflow.session import checkpoint_dir
 from riskflow.sources.landing import file_metrics, parse_source
 from riskflow.sources.tables import read_table
 from riskflow.streaming.feeds import feed, job_dirs, run_to_completion
@@ -99,38 +100,51 @@ def stream_daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- current-state trip table -------------------------------------------------------------
 
-UPSERT_BUCKETS = 16
+def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch's rows as a partition of their own; the batch, run again, replaces only that."""
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def merge_into_bucketed(batch: DataFrame, target: str, key: str, order_col: str, buckets: int = UPSERT_BUCKETS) -> None:
-    """Merge a micro-batch into a key-bucketed Parquet table, newest `order_col` winning.
+def read_before(spark: SparkSession, batch_id: int, path: str) -> DataFrame | None:
+    """What earlier micro-batches have written, or None."""
+    stored = _try_read(spark, path)
+    return None if stored is None else stored.where(F.col("batch_id") < batch_id)
 
-    Only buckets holding keys of the batch are rewritten (dynamic partition
-    overwrite). The merged rows are checkpointed first, so the write never reads
-    what it replaces. Re-running the same batch gives the same table.
+
+def newer_rows(batch: DataFrame, batch_id: int, path: str, key: str, order_col: str) -> DataFrame:
+    """The batch's latest row per key where it is newer than the stored one, which comes along as `_old`.
+
+    Only the stored rows of keys in the batch are reduced to their latest.
     """
-    spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    fresh = latest_per_key(batch, key, order_col).withColumn("bucket", bucket)
-    current = _try_read(spark, target)
-    if current is not None:
-        # at most `buckets` ids reach the driver; the filter prunes the stored partitions
-        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-        old = current.where(F.col("bucket").isin(touched))
-        fresh = latest_per_key(old.unionByName(fresh).drop("bucket"), key, order_col).withColumn("bucket", bucket)
-        fresh = fresh.checkpoint()
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target)
+    latest = latest_per_key(batch, key, order_col)
+    stored = read_before(batch.sparkSession, batch_id, path)
+    if stored is None:
+        return latest.withColumn("_old", F.lit(None).cast(latest.schema))
+    keys = latest.select(F.col(key).alias("_key"))
+    held = stored.select(*latest.columns).join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    old = latest_per_key(held, key, order_col).select(F.struct(*latest.columns).alias("_old"))
+    both = latest.join(old, F.col(key).eqNullSafe(F.col(f"_old.{key}")), "left")
+    return both.where(F.col("_old").isNull() | (F.col(order_col) > F.col(f"_old.{order_col}")))
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, path: str, key: str, order_col: str) -> None:
+    """Append the rows of a micro-batch that are newer than the stored ones; a stop loses nothing."""
+    write_batch(newer_rows(batch, batch_id, path, key, order_col).drop("_old"), batch_id, path)
+
+
+def current_rows(spark: SparkSession, path: str, key: str, order_col: str) -> DataFrame:
+    """The latest row per key of a table kept by `upsert_batch`."""
+    return latest_per_key(spark.read.parquet(path).drop("batch_id"), key, order_col)
 
 
 def stream_trip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current-state trip table up to date from the trip feed, exactly once across restarts."""
     out, ck = job_dirs(spark, "trip_upsert", data_dir)
-    target = os.path.join(out, "trips_current")
-    writer = feed(spark, data_dir, "trips").writeStream.foreachBatch(
-        lambda batch, _id: merge_into_bucketed(batch, target, "trip_id", "received_at")
-    )
+    target = os.path.join(out, "trips_received")
+    writer = feed(spark, data_dir, "trips").writeStream.foreachBatch(lambda b, i: upsert_batch(b, i, target, "trip_id", "received_at"))
     run_to_completion(writer, ck)
-    return spark.read.parquet(target).drop("bucket")
+    return current_rows(spark, target, "trip_id", "received_at")
 
 
 # --- enrichment with current dimensions ---------------------------------------------------
@@ -196,48 +210,32 @@ def stream_incident_trip_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_severity_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Update the current incidents and the per-severity totals with one micro-batch.
+    """Add one micro-batch to the per-severity totals.
 
-    Only the incidents named in the batch are touched: their previous current
-    rows are subtracted from the totals and their new current rows added. The
-    totals record the last batch applied, so a re-run batch is not counted
-    twice; totals are written before the current rows, and re-applying the
-    current-row merge is harmless.
+    An amended incident's earlier row is subtracted and its new one added. Every batch writes its
+    own totals and incidents and reads only those of batches before it, so one that was stopped at
+    any point gives the same result when it runs again.
     """
-    spark = batch.sparkSession
-    totals_path, current_path = os.path.join(root, "totals"), os.path.join(root, "incidents_current")
-    totals = _try_read(spark, totals_path)
-    current = _try_read(spark, current_path)
-    if current is not None:
-        current = current.drop("bucket")
-    latest = latest_per_key(batch, "incident_id", "reported_at")
-    if current is not None:
-        touched = [r["b"] for r in latest.select(F.pmod(F.xxhash64("incident_id"), F.lit(UPSERT_BUCKETS)).alias("b")).distinct().collect()]
-        current = spark.read.parquet(current_path).where(F.col("bucket").isin(touched)).drop("bucket")
-    old = None if current is None else current.join(latest.select("incident_id"), "incident_id", "left_semi")
-    merged = latest if old is None else latest_per_key(old.unionByName(latest), "incident_id", "reported_at")
-    merged = merged.checkpoint()
-    last = None if totals is None else totals.agg(F.max("batch_id")).first()[0]
-    applied = -1 if last is None else last
-    if batch_id > applied:
-        plus = merged.select("severity", F.lit(1).alias("n"), F.coalesce("damage_cost_usd", F.lit(0.0)).alias("dmg"))
-        parts = [plus]
-        if old is not None:
-            parts.append(old.select("severity", F.lit(-1).alias("n"), (-F.coalesce("damage_cost_usd", F.lit(0.0))).alias("dmg")))
-        if totals is not None:
-            parts.append(totals.select("severity", F.col("incidents").alias("n"), F.col("total_damage").alias("dmg")))
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        new_totals = (
-            union.groupBy("severity")
-            .agg(F.sum("n").cast("bigint").alias("incidents"), F.sum("dmg").alias("total_damage"))
-            .where(F.col("incidents") != 0)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .checkpoint()
-        )
-        new_totals.coalesce(1).write.mode("overwrite").parquet(totals_path)
-    merge_into_bucketed(merged, current_path, "incident_id", "reported_at")
+    totals_path, incidents_path = os.path.join(root, "totals"), os.path.join(root, "incidents_received")
+    checkpoint_dir(batch.sparkSession)
+    new = newer_rows(batch, batch_id, incidents_path, "incident_id", "reported_at").checkpoint()
+    damage = lambda c: F.coalesce(F.col(c), F.lit(0.0)).alias("damage")
+    changes = new.select("severity", F.lit(1).cast("bigint").alias("n"), damage("damage_cost_usd"))
+    replaced = new.where("_old is not null").select("_old.severity", F.lit(-1).cast("bigint").alias("n"), (-damage("_old.damage_cost_usd")).alias("damage"))
+    changes = changes.union(replaced)
+    before = newest_totals(read_before(batch.sparkSession, batch_id, totals_path))
+    if before is not None:
+        changes = changes.union(before.select("severity", "incidents", "total_damage"))
+    totals = changes.groupBy("severity").agg(F.sum("n").alias("incidents"), F.sum("damage").alias("total_damage")).where("incidents != 0")
+    write_batch(totals.coalesce(1), batch_id, totals_path)
+    write_batch(new.drop("_old"), batch_id, incidents_path)
+
+
+def newest_totals(totals: DataFrame | None) -> DataFrame | None:
+    """The totals of the newest batch; each batch has one row per severity."""
+    if totals is None:
+        return None
+    return totals.where(F.col("batch_id") == F.lit(totals.agg(F.max("batch_id")).first()[0])).drop("batch_id")
 
 
 def stream_severity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +243,7 @@ def stream_severity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = job_dirs(spark, "severity_totals", data_dir)
     writer = feed(spark, data_dir, "incidents").writeStream.foreachBatch(lambda b, i: apply_severity_batch(b, i, out))
     run_to_completion(writer, ck)
-    return spark.read.parquet(os.path.join(out, "totals")).drop("batch_id")
+    return newest_totals(spark.read.parquet(os.path.join(out, "totals")))
 
 
 # --- alerts on severe incidents -------------------------------------------------------------

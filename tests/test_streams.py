@@ -58,9 +58,9 @@ def test_trip_upsert_survives_restarts(spark, sf_dir, duck):
         stream = spark.readStream.schema(spark.read.parquet(os.path.join(sf_dir, "trips.parquet")).schema).option(
             "pathGlobFilter", "*.parquet"
         ).option("recursiveFileLookup", "true").parquet(folder)
-        writer = stream.writeStream.foreachBatch(lambda b, _i: jobs.merge_into_bucketed(b, target, "trip_id", "received_at"))
+        writer = stream.writeStream.foreachBatch(lambda b, i: jobs.upsert_batch(b, i, target, "trip_id", "received_at"))
         run_to_completion(writer, checkpoint)
-    result = spark.read.parquet(target).drop("bucket").select(*cols)
+    result = jobs.current_rows(spark, target, "trip_id", "received_at").select(*cols)
     assert_same_rows(result, duck.execute(DEDUPE_TRIPS_SQL).fetchall())
 
 
@@ -112,7 +112,7 @@ def test_severity_totals_over_many_batches(spark, sf_dir, duck):
             lambda b, i: jobs.apply_severity_batch(b, i, out)
         )
         run_to_completion(writer, f"{out}/ck")
-        totals = spark.read.parquet(f"{out}/totals").drop("batch_id")
+        totals = jobs.newest_totals(spark.read.parquet(f"{out}/totals"))
         assert_same_rows(totals, duck.execute(jobs.STREAM_SEVERITY_TOTALS_SQL).fetchall())
 
 
@@ -121,10 +121,35 @@ def test_severity_batch_rerun_is_not_double_counted(spark, sf_dir, duck):
     incidents = spark.read.parquet(os.path.join(sf_dir, "incidents.parquet"))
     jobs.apply_severity_batch(incidents, 0, out)
     jobs.apply_severity_batch(incidents, 0, out)
-    totals = spark.read.parquet(f"{out}/totals").drop("batch_id")
+    totals = jobs.newest_totals(spark.read.parquet(f"{out}/totals"))
     assert_same_rows(totals, duck.execute(jobs.STREAM_SEVERITY_TOTALS_SQL).fetchall())
 
 
+@pytest.mark.parametrize("written", [0, 1])
+def test_batches_stopped_while_writing_lose_nothing(spark, sf_dir, duck, monkeypatch, written):
+    """The second of three batches stops before its first or second table is written, and is run again."""
+    folder = _feed_in_parts(spark, sf_dir, "incidents", 3)
+    parts = [spark.read.parquet(f"{folder}/incidents_{i:02d}.parquet") for i in (1, 2, 3)]
+    out, write, left = tempfile.mkdtemp(prefix="stopped-"), jobs.write_batch, [written]
+
+    def stop(df, batch_id, path):
+        if not left[0]:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        write(df, batch_id, path)
+
+    jobs.apply_severity_batch(parts[0], 0, out)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(jobs, "write_batch", stop)
+        jobs.apply_severity_batch(parts[1], 1, out)
+    jobs.apply_severity_batch(parts[1], 1, out)
+    jobs.apply_severity_batch(parts[2], 2, out)
+    totals = jobs.newest_totals(spark.read.parquet(f"{out}/totals"))
+    assert_same_rows(totals, duck.execute(jobs.STREAM_SEVERITY_TOTALS_SQL).fetchall())
+    kept = jobs.current_rows(spark, f"{out}/incidents_received", "incident_id", "reported_at")
+    assert kept.count() == spark.read.parquet(f"{sf_dir}/incidents.parquet").select("incident_id").distinct().count()
+
+
 def test_landing_ingest_over_many_batches(spark, sf_dir):
     folder = _feed_in_parts(spark, sf_dir, "landing_csv", 3, (F.pmod(F.xxhash64("file_name"), F.lit(3)) + 1).cast("int"))
     out = tempfile.mkdtemp(prefix="landing-")
