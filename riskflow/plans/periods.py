@@ -6,7 +6,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -16,11 +16,17 @@ from riskflow.session import output_dir
 
 CENTRE = 5.0  # scores run from 0 to 10; sums of squares around their middle stay small and exact
 SUMS = ("pairs", "x", "y", "xx", "yy", "xy")
-SUMMARY_SCHEMA = "risk_column string, pairs long, x double, y double, xx double, yy double, xy double, x_low double, x_high double, y_low double, y_high double, month date"
+EXTREMES = ("x_low", "x_high", "y_low", "y_high")
+SUMMARY_SCHEMA = "risk_column string, pairs long, " + ", ".join(f"{c} double" for c in SUMS[1:] + EXTREMES) + ", month date"
+# The absolute correlation from summed summaries; NULL when a side is constant.
+CORRELATION_SQL = """
+CASE WHEN pairs >= 2 AND x_low < x_high AND y_low < y_high THEN
+  least(1D, abs(try_divide(xy - x * y / pairs, sqrt(greatest(0D, xx - x * x / pairs) * greatest(0D, yy - y * y / pairs))))) END
+"""
 
 
-def month_summaries(analytical: DataFrame, features: Sequence[str] = RISK_COLUMNS, label: str = LABEL_COLUMN) -> DataFrame:
-    """Per month and feature, the count, sums, products and extremes from which a correlation is made; dateless rows are left out."""
+def summaries_by(analytical: DataFrame, group: Column, name: str, features: Sequence[str] = RISK_COLUMNS, label: str = LABEL_COLUMN) -> DataFrame:
+    """Per group and feature, the count, sums, products and extremes from which a correlation is made; those of several groups add up."""
     y = f"CAST({label} AS DOUBLE)"
     aggregates = []
     for i, feature in enumerate(features):
@@ -28,10 +34,14 @@ def month_summaries(analytical: DataFrame, features: Sequence[str] = RISK_COLUMN
         both = f"FILTER (WHERE {feature} IS NOT NULL AND {label} IS NOT NULL)"
         parts = ("count(1)", f"sum({x})", f"sum({y})", f"sum({x} * {x})", f"sum({y} * {y})", f"sum({x} * {y})", f"min({x})", f"max({x})", f"min({y})", f"max({y})")
         aggregates += [F.expr(f"{part} {both} AS p{i}_{k}") for k, part in enumerate(parts)]
-    monthly = analytical.where("year is not null").groupBy(F.make_date("year", "month", F.lit(1)).alias("month")).agg(*aggregates)
-    names = [column.split()[0] for column in SUMMARY_SCHEMA.split(", ")][1:-1]
-    rows = ", ".join(f"named_struct('risk_column', '{f}', {', '.join(f'{n!r}, p{i}_{k}' for k, n in enumerate(names))})" for i, f in enumerate(features))
-    return monthly.selectExpr("month", f"inline(array({rows}))")
+    grouped = analytical.groupBy(group.alias(name)).agg(*aggregates)
+    rows = ", ".join(f"named_struct('risk_column', '{f}', {', '.join(f'{n!r}, p{i}_{k}' for k, n in enumerate(SUMS + EXTREMES))})" for i, f in enumerate(features))
+    return grouped.selectExpr(name, f"inline(array({rows}))")
+
+
+def month_summaries(analytical: DataFrame) -> DataFrame:
+    """The summaries of every month; dateless rows are left out."""
+    return summaries_by(analytical.where("year is not null"), F.make_date("year", "month", F.lit(1)), "month")
 
 
 def store_summaries(summaries: DataFrame, path: str) -> None:
@@ -52,10 +62,9 @@ def period_correlations(summaries: DataFrame) -> DataFrame:
     first = summaries.select(F.col("month").alias("from_month"), "risk_column")
     running = Window.partitionBy("from_month", "risk_column").orderBy("month")
     sums = [F.sum(c).over(running).alias(c) for c in SUMS]
-    extremes = [(F.min if c.endswith("low") else F.max)(c).over(running).alias(c) for c in ("x_low", "x_high", "y_low", "y_high")]
+    extremes = [(F.min if c.endswith("low") else F.max)(c).over(running).alias(c) for c in EXTREMES]
     periods = first.join(summaries, "risk_column").where("month >= from_month").select("from_month", F.col("month").alias("to_month"), "risk_column", *sums, *extremes)
-    r = "try_divide(xy - x * y / pairs, sqrt(greatest(0D, xx - x * x / pairs) * greatest(0D, yy - y * y / pairs)))"
-    return periods.selectExpr("from_month", "to_month", "risk_column", "pairs", f"CASE WHEN pairs >= 2 AND x_low < x_high AND y_low < y_high THEN least(1D, abs({r})) END AS correlation")
+    return periods.select("from_month", "to_month", "risk_column", "pairs", F.expr(CORRELATION_SQL).alias("correlation"))
 
 
 def factor_correlations_any_period(spark: SparkSession, data_dir: str) -> DataFrame:

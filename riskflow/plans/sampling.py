@@ -10,7 +10,9 @@ from riskflow.operators.correlation import feature_correlations, rank_by_strengt
 from riskflow.operators.sampling import stratified_sample
 from riskflow.plans.analytical import analytical_frame
 from riskflow.plans.current import current_incidents_of, dedupe_trips_of
+from riskflow.plans.periods import CORRELATION_SQL, EXTREMES, SUMS, summaries_by
 from riskflow.schemas import LABEL_COLUMN, RISK_COLUMNS
+from riskflow.session import checkpoint_dir
 from riskflow.sources.tables import read_table
 
 
@@ -52,7 +54,11 @@ def sampled_factor_ranking(
     analytical = analytical_frame(spark, data_dir)
     total = analytical.count()
     frac = 1.0 if total <= min_rows else max(fraction, min_rows / total)
-    sample = analytical if frac >= 1.0 else analytical.sample(fraction=min(1.0, frac * 1.02), seed=seed)
+    sample = analytical.select(*RISK_COLUMNS, LABEL_COLUMN)
+    if frac < 1.0:
+        # stored once: drawing it again could give other rows
+        checkpoint_dir(spark)
+        sample = sample.sample(fraction=min(1.0, frac * 1.02), seed=seed).checkpoint()
     sample_rows = sample.count() if frac < 1.0 else total
     corr = feature_correlations(sample, RISK_COLUMNS, LABEL_COLUMN)
     return rank_by_strength(corr).select("risk_column", "correlation", "rank", F.lit(sample_rows).cast("bigint").alias("sample_rows"))
@@ -64,6 +70,8 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str, fraction: float =
     return stratified_sample(units, "trip_id", "time_of_day", fraction, seed)
 
 
+BLOCKS = 1000
+
 # Poisson(1) cumulative probabilities for k = 0..7: weights of the Poisson bootstrap.
 POISSON_1_CDF = (0.36787944, 0.73575888, 0.91969860, 0.98101184, 0.99634015, 0.99940581, 0.99991676, 0.99998975)
 
@@ -80,37 +88,21 @@ def correlation_bootstrap_intervals(
 ) -> DataFrame:
     """Percentile bootstrap intervals of each factor's |r| with incidents.
 
-    A Poisson bootstrap: each row gets an independent Poisson(1) weight per
-    replicate, so replicates are built in one streaming pass and reduced
-    map-side to weighted moment sums per replicate, with no resampling shuffle.
+    Rows fall at random into `BLOCKS` blocks, each summed up once. A replicate gives every block
+    a Poisson(1) weight, so replicates are drawn from the few block sums and never from the rows.
     """
     analytical = analytical_frame(spark, data_dir).select(LABEL_COLUMN, *RISK_COLUMNS)
-    weights = F.array(*[_poisson_weight(F.rand(seed + b)) for b in range(replicates)])
-    exploded = analytical.select("*", F.posexplode(weights).alias("replicate", "w")).where(F.col("w") > 0)
-    y = F.col(LABEL_COLUMN).cast("double")
-    aggs = []
-    for i, c in enumerate(RISK_COLUMNS):
-        x = F.col(c).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        wb = F.when(both, F.col("w").cast("double"))
-        aggs += [
-            F.sum(wb).alias(f"n{i}"), F.sum(wb * x).alias(f"sx{i}"), F.sum(wb * y).alias(f"sy{i}"),
-            F.sum(wb * x * x).alias(f"sxx{i}"), F.sum(wb * y * y).alias(f"syy{i}"), F.sum(wb * x * y).alias(f"sxy{i}"),
-        ]
-    moments = exploded.groupBy("replicate").agg(*aggs)
-    rows = []
-    for i, c in enumerate(RISK_COLUMNS):
-        n, sx, sy = F.col(f"n{i}"), F.col(f"sx{i}"), F.col(f"sy{i}")
-        cov = F.col(f"sxy{i}") - sx * sy / n
-        vx, vy = F.col(f"sxx{i}") - sx * sx / n, F.col(f"syy{i}") - sy * sy / n
-        r = F.when((vx > 1e-9 * F.abs(F.col(f"sxx{i}"))) & (vy > 1e-9 * F.abs(F.col(f"syy{i}"))), F.abs(cov / F.sqrt(vx * vy)))
-        rows.append(F.struct(F.lit(c).alias("risk_column"), F.lit(i + 1).alias("position"), r.alias("r")))
-    per_rep = moments.select("replicate", F.inline(F.array(*rows)))
-    alpha = (1 - level) / 2
-    intervals = per_rep.groupBy("risk_column", "position").agg(
-        F.percentile("r", [alpha, 1 - alpha]).alias("ci"), F.count("r").alias("replicates")
-    )
-    point = feature_correlations(analytical, RISK_COLUMNS, LABEL_COLUMN).select("risk_column", "correlation")
-    return intervals.join(point, "risk_column").select(
-        "risk_column", "correlation", F.col("ci")[0].alias("ci_low"), F.col("ci")[1].alias("ci_high"), "replicates"
+    blocks = summaries_by(analytical, F.floor(F.rand(seed) * BLOCKS), "block")
+    number = F.explode(F.sequence(F.lit(0), F.lit(replicates))).alias("replicate")
+    chance = F.pmod(F.xxhash64(F.lit(seed), "replicate", "block"), F.lit(1 << 30)) / (1 << 30)
+    # replicate 0 takes every block once: the correlation itself
+    drawn = blocks.select("*", number).withColumn("w", F.when(F.col("replicate") == 0, 1).otherwise(_poisson_weight(chance))).where("w > 0")
+    extremes = [(F.min if c.endswith("low") else F.max)(c).alias(c) for c in EXTREMES]
+    sums = drawn.groupBy("risk_column", "replicate").agg(*[F.sum(F.col("w") * F.col(c)).alias(c) for c in SUMS], *extremes)
+    estimates = sums.select("risk_column", "replicate", F.expr(CORRELATION_SQL).alias("r"))
+    alpha, again = (1 - level) / 2, F.when(F.col("replicate") > 0, F.col("r"))
+    return (
+        estimates.groupBy("risk_column")
+        .agg(F.max(F.when(F.col("replicate") == 0, F.col("r"))).alias("correlation"), F.percentile(again, [alpha, 1 - alpha]).alias("ci"), F.count(again).alias("replicates"))
+        .select("risk_column", "correlation", F.col("ci")[0].alias("ci_low"), F.col("ci")[1].alias("ci_high"), "replicates")
     )

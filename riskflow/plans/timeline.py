@@ -132,14 +132,13 @@ def _segment_summaries(batches):
         length = run_stats["length"].to_dict()
         start = run_stats["start"].to_dict()
         out["prefix"] = [length.get(r, 0) for r in first_run]
-        out["prefix_start"] = [start.get(r) for r in first_run]
+        # a start is 0 where there is no run: a missing value would turn all ids into floats
+        out["prefix_start"] = [start.get(r, 0) for r in first_run]
         out["suffix"] = [length.get(r, 0) for r in last_run]
-        out["suffix_start"] = [start.get(r) for r in last_run]
+        out["suffix_start"] = [start.get(r, 0) for r in last_run]
         seg_ids = seg[first_idx]
         out["best"] = [int(best["length"].get(sv, 0)) for sv in seg_ids]
-        out["best_start"] = [best["start"].get(sv) for sv in seg_ids]
-        for c in ("prefix_start", "suffix_start", "best_start"):
-            out[c] = out[c].astype("Int64")
+        out["best_start"] = [int(best["start"].get(sv, 0)) for sv in seg_ids]
         yield out[cols]
 
 
@@ -164,7 +163,7 @@ def _fold_segments(batches):
             if seg.driver_id != cur:
                 if cur is not None:
                     emit()
-                cur, best, best_start, open_run, open_start, speeding = seg.driver_id, 0, None, 0, None, 0
+                cur, best, best_start, open_run, open_start, speeding = seg.driver_id, 0, 0, 0, 0, 0
             speeding += seg.speeding
             # a run still open from earlier segments continues through this segment's prefix
             if open_run and seg.prefix:
@@ -178,16 +177,12 @@ def _fold_segments(batches):
             else:
                 open_run, open_start = seg.suffix, seg.suffix_start
         if len(out) >= 10_000:
-            yield pd.DataFrame(out, columns=["driver_id", "longest", "streak_start", "speeding_trips"]).astype(
-                {"streak_start": "Int64"}
-            )
+            yield pd.DataFrame(out, columns=["driver_id", "longest", "streak_start", "speeding_trips"])
             out = []
     if cur is not None:
         emit()
     if out:
-        yield pd.DataFrame(out, columns=["driver_id", "longest", "streak_start", "speeding_trips"]).astype(
-            {"streak_start": "Int64"}
-        )
+        yield pd.DataFrame(out, columns=["driver_id", "longest", "streak_start", "speeding_trips"])
 
 
 def longest_streaks(trips: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -83,11 +83,20 @@ def test_sampled_ranking_uses_all_rows_when_small(spark, sf_dir):
 
     exact = {r["risk_column"]: r["correlation"] for r in ranked_factors(analytical_frame(spark, sf_dir)).collect()}
     for r in sampling.sampled_factor_ranking(spark, sf_dir).collect():
-        assert r["sample_rows"] == 21368 or r["sample_rows"] > 0
+        assert r["sample_rows"] == 21368
         if exact[r["risk_column"]] is not None:
             assert abs(r["correlation"] - exact[r["risk_column"]]) <= 0.02
 
 
+def test_sampled_ranking_of_a_part_is_near_the_exact_one(spark, sf_dir):
+    from riskflow.plans.analysis import ranked_factors
+
+    exact = {r["risk_column"]: r["correlation"] for r in ranked_factors(analytical_frame(spark, sf_dir)).collect()}
+    rows = sampling.sampled_factor_ranking(spark, sf_dir, min_rows=10_000).collect()
+    assert len({r["sample_rows"] for r in rows}) == 1 and 9_500 < rows[0]["sample_rows"] < 11_500
+    assert all(abs(r["correlation"] - exact[r["risk_column"]]) < 0.05 for r in rows)
+
+
 def test_bootstrap_intervals_cover_estimate(spark, sf_dir):
     rows = sampling.correlation_bootstrap_intervals(spark, sf_dir, replicates=30).collect()
     assert len(rows) == 12
