@@ -17,9 +17,10 @@ from riskflow.sources.tables import table_path
 
 BANDS, ROWS = 32, 8
 REGISTERS = BANDS * ROWS
-# Steeper keys for texts that a band alone would pair with a whole class: random sets of registers.
-STEEP_KEYS, STEEP_ROWS = 512, 20
-STEEP = np.random.default_rng(11).permuted(np.tile(np.arange(REGISTERS), (STEEP_KEYS, 1)), axis=1)[:, :STEEP_ROWS]
+# Texts that a band alone would pair with a whole class get longer signatures, and steeper keys from random sets of their registers.
+FINE = 1024
+STEEP_KEYS, STEEP_ROWS = 800, 22
+STEEP = np.random.default_rng(11).permuted(np.tile(np.arange(FINE), (STEEP_KEYS, 1)), axis=1)[:, :STEEP_ROWS]
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -28,27 +29,32 @@ def weights(counts: np.ndarray) -> np.ndarray:
     return 1 + np.log(counts)
 
 
-def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int, registers: int = REGISTERS) -> np.ndarray:
     """ProbMinHash: for each text and register, the element that arrives there first.
 
     Each element arrives again and again, after exponential waits of mean 1 / weight, at a
     random register each time. It stops once its time is past the latest register of its text.
     Two texts agree in a register with the probability Jaccard similarity of their weights.
     """
-    first = np.full(texts * REGISTERS, np.inf)
-    owner = np.zeros(texts * REGISTERS, np.uint64)
+    first = np.full(texts * registers, np.inf)
+    owner = np.zeros(texts * registers, np.uint64)
     time, done, burst = np.zeros(len(element)), 0, 1
     while len(element):
         random = mix(element[:, None] + np.arange(done + 1, done + burst + 1, dtype=np.uint64) * STEP)
         arrival = time[:, None] + np.cumsum(-np.log(((random >> np.uint64(12)) + 0.5) / 2.0**52) / weight[:, None], axis=1)
-        register = text[:, None] * REGISTERS + (mix(random) % np.uint64(REGISTERS)).astype(np.int64)
+        register = text[:, None] * registers + (mix(random) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, register.ravel(), arrival.ravel())
         won = arrival == first[register]
         owner[register[won]] = np.broadcast_to(element[:, None], won.shape)[won]
         going = arrival[:, -1] < first.reshape(texts, -1).max(axis=1)[text]
         text, element, weight, time = text[going], element[going], weight[going], arrival[going, -1]
         done, burst = done + burst, min(2 * burst, 64, max(1, (1 << 19) // max(1, len(element))))  # a few MB at once
-    return owner.reshape(texts, REGISTERS)
+    return owner.reshape(texts, registers)
+
+
+def packed(owner: np.ndarray) -> pa.Array:
+    """8 bits of every register, a value per text."""
+    return pa.array([m.tobytes() for m in (owner >> np.uint64(56)).astype(np.uint8)], pa.binary())
 
 
 def sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -60,9 +66,18 @@ def sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
             for r in range(ROWS):
                 keys = mix(keys * STEP + owner[:, r::ROWS])
             some = np.flatnonzero(np.bincount(text, minlength=end - row))
-            marks = [m.tobytes() for m in (owner[some] >> np.uint64(56)).astype(np.uint8)]
             bands = pa.ListArray.from_arrays(np.arange(0, BANDS * len(some) + 1, BANDS, dtype=np.int32), pa.array(keys[some].astype(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0)[row:end].take(pa.array(some)), batch.column(1)[row:end].take(pa.array(some)), pa.array(marks, pa.binary()), bands], ["id", "copy", "marks", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column(0)[row:end].take(pa.array(some)), batch.column(1)[row:end].take(pa.array(some)), packed(owner[some]), bands], ["id", "copy", "marks", "bands"])
+
+
+def sign_finely(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """(id, text) to (id, marks) of `FINE` registers."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            for row, end, text, shingle, count in shingles(part.column(1), width):
+                owner = signatures(text, shingle, weights(count), end - row, FINE)
+                yield pa.RecordBatch.from_arrays([part.column(0)[row:end], packed(owner)], ["id", "marks"])
 
 
 def steep_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +85,7 @@ def steep_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1024):
             part = batch.slice(at, 1024)
-            marks = np.frombuffer(b"".join(part.column(3).to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            marks = np.frombuffer(b"".join(part.column(3).to_pylist()), np.uint8).reshape(-1, FINE)
             keys = np.repeat(np.arange(STEEP_KEYS, dtype=np.uint64)[None], len(marks), axis=0)
             for r in range(STEEP_ROWS):
                 keys = mix(keys * STEP + marks[:, STEEP[:, r]])
@@ -78,10 +93,10 @@ def steep_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*part.columns[:3], lists], ["id", "class", "outside", "keys"])
 
 
-def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def estimate(batches: Iterator[pa.RecordBatch], registers: int) -> Iterator[pa.RecordBatch]:
     """(a, b, marks of a, marks of b) to (a, b, share of equal registers)."""
     for batch in batches:
-        x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, REGISTERS) for i in (2, 3))
+        x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, registers) for i in (2, 3))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array((x == y).mean(axis=1))], ["a", "b", "alike"])
 
 
@@ -135,10 +150,15 @@ def sieve(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.select("id", "text", slot.alias("slot")).mapInArrow(pick, rows.select("id", "text").schema)
 
 
-def compare(met: DataFrame, marks: DataFrame, kind: str) -> DataFrame:
-    """The (a, b) pairs of `met` with the share of registers in which their signatures agree."""
+def compare(met: DataFrame, marks: DataFrame, kind: str, similarity: float, registers: int = REGISTERS) -> DataFrame:
+    """The (a, b) pairs of `met` whose signatures leave it open that they are at least so similar.
+
+    The share of equal registers is off by more than four standard deviations for one pair in 30,000.
+    """
+    least = similarity - 1.6 / registers**0.5
     both = met.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
-    return stage(both.select("a", "b", "marks_a", "marks_b").mapInArrow(estimate, f"a {kind}, b {kind}, alike double"), "pairs")
+    alike = both.select("a", "b", "marks_a", "marks_b").mapInArrow(lambda b: estimate(b, registers), f"a {kind}, b {kind}, alike double")
+    return stage(alike.where(F.col("alike") >= least).select("a", "b"), "candidates")
 
 
 def central_pairs(buckets: DataFrame, central: int = 2) -> DataFrame:
@@ -152,18 +172,25 @@ def central_pairs(buckets: DataFrame, central: int = 2) -> DataFrame:
     return buckets.join(top, "key").where("id != b").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
 
 
-def crossing_pairs(buckets: DataFrame, classes: DataFrame, marks: DataFrame) -> DataFrame:
-    """Pairs of texts of different classes that may still be alike, given the (node, component) found so far.
+def crossing_texts(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts that share a band with another class: id, class, and whether they are outside some bucket's largest class.
 
-    Only texts that share a band with another class take part, and only those outside their
-    bucket's largest class look for partners. A band would pair each of them with the whole class,
-    most of it less alike than a band can tell; so partners must agree in one of `STEEP_KEYS` keys
-    of `STEEP_ROWS` registers, which finds as large a part of all pairs at 0.8, but far fewer below.
+    `classes` holds the (node, component) found so far; a text not in it is a class of its own.
     """
     named = buckets.join(classes, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("class"))
     sizes = named.groupBy("key", "class").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("key").agg(F.max_by("class", F.struct("size", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    texts = named.join(mixed, "key").groupBy("id", "class").agg(F.max(F.col("class") != F.col("main")).alias("outside"))
+    return named.join(mixed, "key").groupBy("id", "class").agg(F.max(F.col("class") != F.col("main")).alias("outside"))
+
+
+def crossing_pairs(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Pairs of `crossing_texts` of different classes that may still be alike, by their marks of `FINE` registers.
+
+    Only texts outside their bucket's largest class look for partners. A band would pair each of
+    them with the whole class, most of it less alike than a band can tell; so partners must agree
+    in one of `STEEP_KEYS` keys of `STEEP_ROWS` registers, which finds as large a part of all
+    pairs at 0.8, but far fewer below.
+    """
     kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in ("id", "class", "outside"))
     keyed = texts.join(marks, "id").select("id", "class", "outside", "marks").mapInArrow(steep_keys, f"{kinds}, keys array<long>")
     rows = stage(keyed, "steep-keys").select("id", "class", "outside", F.explode("keys").alias("key"))
@@ -198,21 +225,24 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     buckets = stage(keys.drop("size").join(centre, "id"), "buckets")
     marks = stage(distinct.select("id", "marks").join(centre, "id", "left_semi"), "marks")
 
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return stage(sieve(read, wanted).join(wanted, "id").dropDuplicates(["id"]), "candidate-texts")
+
     def verified(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        texts = stage(sieve(read, wanted).join(wanted, "id").dropDuplicates(["id"]), "candidate-texts")
+        texts = texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
         both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         return stage(both.mapInArrow(lambda b: verify(b, width), f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= similarity), "links")
 
-    least = similarity - 0.1
-    pairs = stage(compare(central_pairs(buckets), marks, kind).where(F.col("alike") >= least).select("a", "b"), "candidates")
+    pairs = compare(central_pairs(buckets), marks, kind, similarity)
     links = verified(pairs)
     classes = connected_components(links.select("a", "b"))
-    crossing = compare(crossing_pairs(buckets, classes, marks), marks, kind).where(F.col("alike") >= least).select("a", "b")
-    crossing = stage(crossing.join(pairs, ["a", "b"], "left_anti"), "candidates")
+    open_texts = stage(crossing_texts(buckets, classes), "open-texts")
+    fine = stage(texts_of(open_texts.select("id")).mapInArrow(lambda b: sign_finely(b, width), f"id {kind}, marks binary"), "fine-marks")
+    crossing = compare(crossing_pairs(open_texts, fine).join(pairs, ["a", "b"], "left_anti"), fine, kind, similarity, FINE)
     if not crossing.isEmpty():
-        links = links.union(verified(crossing))
-        classes = connected_components(links.select("a", "b"))
+        more = verified(crossing)
+        links = links.union(more)
+        classes = connected_components(classes.select("node", "component").union(more.select("a", "b")))
     degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("links"))
     groups = equal.join(classes.join(degrees, "node"), F.col("first") == F.col("node"), "left")
     groups = groups.select("copy", F.coalesce("component", "first").alias("class"), F.coalesce("links", F.lit(0)).alias("links"), "copies")

@@ -230,13 +230,14 @@ def test_near_duplicates_equal_brute_force(spark, documents):
 def test_texts_of_one_bucket_but_two_classes_are_compared(spark):
     buckets = spark.createDataFrame([(k, i) for k, ids in {1: [1, 2, 3, 4, 5], 2: [1, 2, 3], 3: [6, 7], 4: [4, 5]}.items() for i in ids], "key long, id long")
     classes = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4), (8, 4)], "node long, component long")
-    first, other = (np.random.default_rng(i).integers(0, 256, near_duplicates.REGISTERS).astype(np.uint8) for i in (1, 2))
+    first, other = (np.random.default_rng(i).integers(0, 256, near_duplicates.FINE).astype(np.uint8) for i in (1, 2))
+    texts = near_duplicates.crossing_texts(buckets, classes)
     marks = {i: bytes(first if i < 6 else other) for i in range(1, 9)}
-    paired = lambda: sorted(map(tuple, near_duplicates.crossing_pairs(buckets, classes, spark.createDataFrame(list(marks.items()), "id long, marks binary")).collect()))
+    paired = lambda: sorted(map(tuple, near_duplicates.crossing_pairs(texts, spark.createDataFrame(list(marks.items()), "id long, marks binary")).collect()))
     every = [(1, 4), (1, 5), (2, 4), (2, 5), (3, 4), (3, 5), (4, 5), (6, 7)]
     assert paired() == every
     # a text that agrees with the others in half of its registers only is not compared
-    marks[5] = bytes(np.where(np.arange(near_duplicates.REGISTERS) % 2, first, other))
+    marks[5] = bytes(np.where(np.arange(near_duplicates.FINE) % 2, first, other))
     assert paired() == [p for p in every if 5 not in p]
 
 
