@@ -19,11 +19,11 @@ def table_schema(name: str) -> str:
 
 
 def feed(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of `table` landing in `folder` (`<table>.parquet` or `<table>/*`)."""
-    reader = spark.readStream.schema(table_schema(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of the Parquet files of `table` landing in `folder`: single files `<table>*.parquet` or files in folders of such names."""
+    reader = spark.readStream.schema(table_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{table}*.parquet"))
 
 
 def job_dirs(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:

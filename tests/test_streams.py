@@ -12,6 +12,7 @@ from riskflow.plans.ingest import parse_csv_source
 from riskflow.streaming import jobs
 from riskflow.streaming.feeds import feed, run_to_completion
 from tests.compare import assert_same_rows
+from tests.conftest import data_root, duck_over
 
 CASES = [
     ("stream_daily_trip_counts", jobs.stream_daily_trip_counts, jobs.STREAM_DAILY_TRIP_COUNTS_SQL),
@@ -35,6 +36,26 @@ def test_landing_stream_equals_batch_parse(spark, sf_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+@pytest.fixture(scope="module")
+def parted_dir(spark):
+    """The small tables, each stored as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="parted-")
+    for table in ("trips", "drivers", "vehicles", "incidents", "landing_csv"):
+        spark.read.parquet(os.path.join(data_root(), "sf0.001", f"{table}.parquet")).repartition(3).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+PARTED = [
+    "stream_daily_trip_counts",
+]
+
+
+@pytest.mark.parametrize("name", PARTED)
+def test_stream_reads_tables_stored_as_folders(spark, parted_dir, name):
+    job, sql = {n: (job, sql) for n, job, sql in CASES}[name]
+    assert_same_rows(job(spark, parted_dir), duck_over(os.path.join(data_root(), "sf0.001")).execute(sql).fetchall())
+
+
 def _split_feed(spark, src_dir, table, parts):
     """Lay the rows of a table out as several arrival files in a fresh folder, oldest first."""
     folder = tempfile.mkdtemp(prefix="feed-")
