@@ -47,6 +47,7 @@ def parted_dir(spark):
 
 PARTED = [
     "stream_daily_trip_counts",
+    "stream_enrich_trips",
 ]
 
 
