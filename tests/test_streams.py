@@ -48,6 +48,7 @@ def parted_dir(spark):
 PARTED = [
     "stream_daily_trip_counts",
     "stream_enrich_trips",
+    "stream_incident_trip_join",
 ]
 
 
