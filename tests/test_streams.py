@@ -58,6 +58,10 @@ def test_stream_reads_tables_stored_as_folders(spark, parted_dir, name):
     assert_same_rows(job(spark, parted_dir), duck_over(os.path.join(data_root(), "sf0.001")).execute(sql).fetchall())
 
 
+def test_landing_stream_reads_a_table_stored_as_a_folder(spark, parted_dir):
+    assert_same_rows(jobs.stream_landing_ingest(spark, parted_dir), [tuple(r) for r in parse_csv_source(spark, parted_dir).collect()])
+
+
 def _split_feed(spark, src_dir, table, parts):
     """Lay the rows of a table out as several arrival files in a fresh folder, oldest first."""
     folder = tempfile.mkdtemp(prefix="feed-")
