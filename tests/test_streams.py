@@ -49,6 +49,7 @@ PARTED = [
     "stream_daily_trip_counts",
     "stream_enrich_trips",
     "stream_incident_trip_join",
+    "stream_severe_incident_alerts",
 ]
 
 
