@@ -50,6 +50,7 @@ PARTED = [
     "stream_enrich_trips",
     "stream_incident_trip_join",
     "stream_severe_incident_alerts",
+    "stream_severity_totals",
 ]
 
 
