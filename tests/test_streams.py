@@ -51,6 +51,7 @@ PARTED = [
     "stream_incident_trip_join",
     "stream_severe_incident_alerts",
     "stream_severity_totals",
+    "stream_trip_upsert",
 ]
 
 
