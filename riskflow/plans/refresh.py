@@ -2,11 +2,12 @@
 
 A batch changes the rows of the trips it names and no others. These are joined anew from everything
 that has arrived for them and replace the stored ones, so only the months they lie in are written.
+Earlier arrivals are looked up only for trips that had some, which are few where most rows come in time.
 
 Every batch passes two recorded steps, and starting a stopped one again carries on from there:
 
-1. `prepared`: the new contents of the changed months are complete, beside the table.
-2. `applied`: they have replaced those months. Stopped half-way, this is simply done again.
+1. `prepared`: all its rows are kept beside the table, so that they can't be lost any more.
+2. `applied`: the changed months are written. Stopped half-way, they are built again from all that has arrived.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.operators.enrich import with_date_parts
 from riskflow.plans.analytical import ANALYTICAL_TABLE, analytical_rows, read_partitioned, write_partitioned
 from riskflow.session import checkpoint_dir, output_dir
 from riskflow.sources.tables import read_sources
 
 ARRIVAL = {"trips": "received_at", "environment": "received_at", "incidents": "reported_at"}
 START = "start"
+# tables of at most so many rows are sent whole to every task they are joined in
+FEW_ROWS = 1_000_000
 
 
 def arrived_path(root: str, name: str) -> str:
@@ -54,32 +58,63 @@ def recorded(spark: SparkSession, root: str) -> set[tuple[str, str]]:
 def start_table(tables: dict[str, DataFrame], root: str) -> None:
     """Build the analytical table from what has arrived so far."""
     keep_arrivals(tables, root, START)
-    write_partitioned(analytical_rows(tables), os.path.join(root, ANALYTICAL_TABLE))
+    write_partitioned(analytical_rows(tables | sent_whole(tables, "drivers", "vehicles")), os.path.join(root, ANALYTICAL_TABLE))
 
 
-def changed_months(batch: dict[str, DataFrame], dimensions: dict[str, DataFrame], root: str) -> DataFrame:
-    """All rows, as they should be now, of the months in which the batch changes any."""
-    spark = dimensions["drivers"].sparkSession
-    checkpoint_dir(spark)
-    named = reduce(DataFrame.union, [batch[name].select("trip_id") for name in ARRIVAL]).where("trip_id is not null").distinct().checkpoint()
-    first, last = named.agg(F.min("trip_id"), F.max("trip_id")).first()
+def sent_whole(tables: dict[str, DataFrame], *names: str) -> dict[str, DataFrame]:
+    """The named tables, marked for broadcast where they are small, so that joining them moves no trips."""
+    return {name: F.broadcast(tables[name]) if tables[name].count() <= FEW_ROWS else tables[name] for name in names}
 
-    def about_named(name: str) -> DataFrame:
-        rows = spark.read.parquet(arrived_path(root, name)).drop("batch_id")
-        return rows.where(F.col("trip_id").between(first, last)).join(named, "trip_id", "left_semi")
 
-    fresh = analytical_rows({name: about_named(name) for name in ARRIVAL} | dimensions).checkpoint()
-    # trips never go away, so their new rows lie in every month that held old ones
-    number = F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0))
-    months = [r[0] for r in fresh.select(number).distinct().collect()]
-    stored = read_partitioned(spark, os.path.join(root, ANALYTICAL_TABLE)).where(number.isin(months))
-    return stored.join(named, "trip_id", "left_anti").select(*fresh.columns).union(fresh)
+def arrived(like: dict[str, DataFrame], root: str, batches: set[str]) -> dict[str, DataFrame]:
+    """The kept rows of some batches, in tables of the same columns as those given."""
 
+    def rows(name: str) -> DataFrame:
+        schema = like[name].withColumn("batch_id", F.lit("")).schema
+        kept = like[name].sparkSession.read.schema(schema).parquet(arrived_path(root, name))
+        return kept.where(F.col("batch_id").isin(sorted(batches))).drop("batch_id")
 
-def apply_prepared(spark: SparkSession, root: str, batch_id: str) -> None:
-    """Replace the changed months by their prepared contents; doing it again changes nothing."""
-    write_partitioned(read_partitioned(spark, os.path.join(root, "prepared")), os.path.join(root, ANALYTICAL_TABLE), dynamic=True)
-    record(spark, root, batch_id, "applied")
+    return {name: rows(name) for name in ARRIVAL}
+
+
+def trip_ids(tables: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, [tables[name].select("trip_id") for name in ARRIVAL]).where("trip_id is not null")
+
+
+def month_number() -> F.Column:
+    """Year and month in one number; 0 for rows without a date."""
+    return F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0))
+
+
+def months_of(trips: DataFrame) -> list[int]:
+    return [r[0] for r in with_date_parts(trips.select("trip_date")).select(month_number()).distinct().collect()]
+
+
+def apply_batch(new: dict[str, DataFrame], earlier: dict[str, DataFrame], dimensions: dict[str, DataFrame], root: str) -> None:
+    """Write the months in which the new rows change any, with all rows as they should be now."""
+    spark = dimensions["drivers"].sparkSession
+    checkpoint_dir(spark)
+    known = trip_ids(new).distinct().join(trip_ids(earlier), "trip_id", "left_semi").checkpoint()
+    first, last = known.agg(F.min("trip_id"), F.max("trip_id")).first()
+    known = sent_whole({"known": known}, "known")["known"]
+    again = {name: rows.where(F.col("trip_id").between(first, last)).join(known, "trip_id", "left_semi") for name, rows in earlier.items()}
+    current = {name: new[name].unionByName(again[name]) for name in ARRIVAL}
+    # trips never go away, so their rows now lie in every month that held old ones
+    months = months_of(current["trips"])
+    if months:
+        table = os.path.join(root, ANALYTICAL_TABLE)
+        others = read_partitioned(spark, table).where(month_number().isin(months)).join(known, "trip_id", "left_anti")
+        fresh = analytical_rows(current | dimensions)
+        write_partitioned(others.select(*fresh.columns).union(fresh), table, dynamic=True)
+
+
+def restore_months(new: dict[str, DataFrame], everything: dict[str, DataFrame], dimensions: dict[str, DataFrame], root: str) -> None:
+    """Build the months that a stopped batch changes from all that has arrived, whatever the stop has left of them."""
+    named = everything["trips"].join(trip_ids(new), "trip_id", "left_semi")
+    months = months_of(named.select("trip_date").union(new["trips"].select("trip_date")))
+    if months:
+        rows = analytical_rows(everything | dimensions).where(month_number().isin(months))
+        write_partitioned(rows, os.path.join(root, ANALYTICAL_TABLE), dynamic=True)
 
 
 def refresh_table(batch: dict[str, DataFrame], dimensions: dict[str, DataFrame], root: str, batch_id: str) -> None:
@@ -90,16 +125,19 @@ def refresh_table(batch: dict[str, DataFrame], dimensions: dict[str, DataFrame],
     once, however often it is stopped or sent; batches must not run at the same time.
     """
     spark = dimensions["drivers"].sparkSession
+    dimensions = sent_whole(dimensions, "drivers", "vehicles")
     done = recorded(spark, root)
-    for other, _ in sorted(step for step in done if step[1] == "prepared" and (step[0], "applied") not in done):
-        apply_prepared(spark, root, other)
+    counted = {START} | {other for other, step in done if step == "prepared"}
+    for other in sorted(b for b, step in done if step == "prepared" and (b, "applied") not in done):
+        restore_months(arrived(batch, root, {other}), arrived(batch, root, counted), dimensions, root)
+        record(spark, root, other, "applied")
         done.add((other, "applied"))
     if (batch_id, "applied") in done:
         return
     keep_arrivals(batch, root, batch_id)
-    write_partitioned(changed_months(batch, dimensions, root), os.path.join(root, "prepared"))
     record(spark, root, batch_id, "prepared")
-    apply_prepared(spark, root, batch_id)
+    apply_batch(arrived(batch, root, {batch_id}), arrived(batch, root, counted), dimensions, root)
+    record(spark, root, batch_id, "applied")
 
 
 def refresh_analytical_table(spark: SparkSession, data_dir: str, arrivals: tuple[str, ...] = ("2024-07-01", "2024-10-01")) -> DataFrame:

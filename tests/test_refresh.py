@@ -107,3 +107,18 @@ def test_months_half_replaced_are_restored(spark, fleet, tmp_path, monkeypatch):
         os.remove(os.path.join(root, name))
     refresh.refresh_table({n: t.limit(0) for n, t in tables.items()}, dimensions, root, "next")
     assert same_rows(read_partitioned(spark, os.path.join(root, ANALYTICAL_TABLE)), analytical_rows(tables | dimensions))
+
+
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_a_batch_moves_the_changed_months_once(spark, fleet, tmp_path, monkeypatch, few):
+    """Also a trip without an id is kept, and the size up to which tables are sent whole changes no row."""
+    tables, dimensions = fleet
+    nameless = tables["trips"].where("trip_id = 4").withColumn("trip_id", F.lit(None).cast("long"))
+    tables = tables | {"trips": tables["trips"].union(nameless)}
+    root, writes, write = str(tmp_path), [], refresh.write_partitioned
+    monkeypatch.setattr(refresh, "FEW_ROWS", few)
+    refresh.start_table(between(tables, 1, 8) | dimensions, root)
+    monkeypatch.setattr(refresh, "write_partitioned", lambda df, path, dynamic=False: (writes.append(path), write(df, path, dynamic)))
+    refresh.refresh_table(between(tables, 8, 28), dimensions, root, "late")
+    assert writes == [os.path.join(root, ANALYTICAL_TABLE)]
+    assert same_rows(read_partitioned(spark, writes[0]), analytical_rows(tables | dimensions))
